@@ -1,0 +1,23 @@
+import pytest
+
+import podtrail.operators as ops_pkg
+from podtrail.operators.diagnostics import with_exit_failures, with_fatal_waiting
+from podtrail.operators.outcomes import completion_verdicts, run_outcomes, startup_verdicts
+from podtrail.sources.tables import load_observations
+
+from helpers import assert_same_rows, sql_file
+
+CASES = [
+    ("run_outcomes", run_outcomes),
+    ("startup_verdicts", startup_verdicts),
+    ("completion_verdicts", completion_verdicts),
+    ("with_fatal_waiting", with_fatal_waiting),
+    ("with_exit_failures", with_exit_failures),
+]
+
+
+@pytest.mark.parametrize("name,op", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, which, name, op):
+    base = request.getfixturevalue(which)
+    assert_same_rows(op(load_observations(spark, base)), sql_file(ops_pkg, name), base)
