@@ -184,7 +184,9 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
             "last_seen",
             F.coalesce(start["verdict"], F.lit(PENDING_OUTCOME)).alias("startup"),
             start["observed_at"].alias("started_at"),
+            start["obs_id"].alias("started_obs_id"),
             end["observed_at"].alias("completed_at"),
+            end["obs_id"].alias("completed_obs_id"),
             *outcome_columns(),
         )
     )
