@@ -13,6 +13,8 @@ TABLE_NAMES = ("pod_observations", "run_requests", "pods", "pod_deletions", "pod
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -38,7 +40,7 @@ def duckdb_rows(sql: str, base: str, columns):
         path = Path(base) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    rel = con.execute("SELECT " + ", ".join(f'"{c}"' for c in columns) + f" FROM ({sql}\n) q")
     return Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
@@ -50,7 +52,7 @@ def assert_same_rows(df, sql: str, base: str, columns=None):
     extra = got - want
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
+        f"missing e.g. {repr(list(missing)[:2])[:400]}, extra e.g. {repr(list(extra)[:2])[:400]}"
     )
 
 
