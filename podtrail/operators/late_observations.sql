@@ -6,7 +6,7 @@ WITH d AS (
          row_number() OVER w AS rn, lead(observed_at) OVER w AS next_at
   FROM d WINDOW w AS (PARTITION BY run_id ORDER BY observed_at, obs_id)
 )
-SELECT CAST(observed_at AS DATE) AS day, namespace, count(*) AS total,
+SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, namespace, count(*) AS total,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(observed_at) > 600000000) AS late,
        max((epoch_us(ingested_at) - epoch_us(observed_at)) / 1e6) AS max_delay_s
 FROM d GROUP BY 1, 2
