@@ -205,3 +205,43 @@ def test_quantities(spark):
     assert got["2"] == 2.0 and got[" 2"] == 2.0 and got["0.5"] == 0.5
     assert got["4Gi"] == 4 * 1024**3 and got["512M"] == 512e6 and got["1Ki"] == 1024 and got["1.5k"] == 1500
     assert got["2g"] is None and got[""] is None and got["m"] is None
+
+
+def test_fingerprint_collisions_and_label_reports(spark):
+    from podtrail.operators.requests import fingerprint_collisions, namespace_label_overrides, user_label_key_usage
+
+    req = _request(
+        spark,
+        [
+            (1, "app", "ns", {"a": "b-c"}),
+            (2, "app", "ns", {"a-b": "c"}),
+            (3, "app", "ns", {"a": "b-c"}),
+            (4, "app", "ns", {"namespace": "other", "spark-role": "batch"}),
+            (5, "app", "ns", {"namespace": "ns"}),
+            (6, "app", "ns", {}),
+        ],
+    )
+    col = fingerprint_collisions(req).collect()
+    assert [(r.label_sets, r.requests) for r in col] == [(2, 3)]
+    over = {r.request_id: (r.keys, r.namespace_differs) for r in namespace_label_overrides(req).collect()}
+    assert over == {4: (["namespace", "spark-role"], True), 5: (["namespace"], False)}
+    usage = {r.key: (r.requests, r.distinct_values) for r in user_label_key_usage(req).collect()}
+    assert usage["a"] == (2, 1) and usage["namespace"] == (2, 2)
+
+
+def test_executor_reports(spark):
+    from podtrail.operators.pods import executors_per_application, orphan_executor_pods
+
+    pods = spark.createDataFrame(
+        [
+            (1, "ns", "d", {"spark-role": "driver", "application_name": "x"}, T0),
+            (2, "ns", "e1", {"spark-role": "executor", "application_name": "x"}, T0),
+            (3, "ns", "e2", {"spark-role": "executor", "application_name": "y"}, T0),
+            (4, "ns", "e3", {"spark-role": "executor"}, T0),
+            (5, "other", "e4", {"spark-role": "executor", "application_name": "x"}, T0),
+        ],
+        PODS,
+    )
+    per_app = {(r.namespace, r.application_name): (r.executors, r.has_driver) for r in executors_per_application(pods).collect()}
+    assert per_app == {("ns", "x"): (1, True), ("ns", "y"): (1, False), ("ns", None): (1, False), ("other", "x"): (1, False)}
+    assert sorted(r.run_id for r in orphan_executor_pods(pods).collect()) == [3, 4, 5]
