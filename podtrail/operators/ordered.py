@@ -45,6 +45,7 @@ def running(
     how: str = "max",
     frame: str = "before",
     out: str = "running",
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``out``: the ``how`` (max, min or sum) of ``value`` over the rows of the same keys.
 
@@ -52,13 +53,27 @@ def running(
     (before and the row itself) or ``"after"`` (rows strictly after). Null
     values contribute nothing; null keys form their own group. ``order`` must
     make rows distinct within a key, and ``bucket`` must not decrease along it.
+    With ``distinct_on``, rows equal in those columns (and the keys) are kept
+    once, in the same shuffle.
+
+    The rows are shuffled once, on (keys, bucket), for the window and the
+    join with the carried values; the per-bucket summary is pre-aggregated
+    map-side, so only one partial row per (task, key, bucket) moves for it.
     """
     agg = _AGGS[how]
-    keys = list(keys)
-    d = df.withColumn("_bucket", bucket).withColumn("_value", value)
-
-    row_window = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    bucket_window = Window.partitionBy(*keys).orderBy("_bucket")
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    raw = df.withColumn("_group", group).withColumn("_bucket", bucket)
+    d = raw.repartition("_group", "_bucket")
+    if distinct_on:
+        d = d.dropDuplicates(["_group", "_bucket", *distinct_on])
+    d = d.withColumn("_value", value)
+    # Minimums and maximums ignore repeated rows, so their per-bucket summary is
+    # aggregated map-side from the unshuffled rows and only the partial
+    # results move; a sum over de-duplicated rows needs the de-duplicated input.
+    summary_input = d if (distinct_on and how == "sum") else raw.withColumn("_value", value)
+
+    row_window = Window.partitionBy("_group", "_bucket").orderBy(*order)
+    bucket_window = Window.partitionBy("_c_group").orderBy("_c_bucket")
     if frame == "before":
         row_window = row_window.rowsBetween(Window.unboundedPreceding, -1)
         bucket_window = bucket_window.rowsBetween(Window.unboundedPreceding, -1)
@@ -73,17 +88,15 @@ def running(
 
     local = d.withColumn("_local", agg("_value").over(row_window))
     carry = (
-        d.groupBy(*keys, "_bucket")
+        summary_input.groupBy(F.col("_group").alias("_c_group"), F.col("_bucket").alias("_c_bucket"))
         .agg(agg("_value").alias("_total"))
-        .select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_bucket").alias("_c_bucket"),
-                agg("_total").over(bucket_window.partitionBy(*keys)).alias("_carry"))
+        .withColumn("_carry", agg("_total").over(bucket_window))
+        .drop("_total")
     )
-    cond = F.col("_bucket") == F.col("_c_bucket")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    cond = (F.col("_group") == F.col("_c_group")) & (F.col("_bucket") == F.col("_c_bucket"))
     joined = local.join(carry, cond, "left")
     return joined.withColumn(out, _combine(how, F.col("_carry"), F.col("_local"))).drop(
-        "_bucket", "_value", "_local", "_carry", "_c_bucket", *[f"_c_{k}" for k in keys]
+        "_group", "_bucket", "_value", "_local", "_carry", "_c_group", "_c_bucket"
     )
 
 
@@ -94,10 +107,11 @@ def previous_row(
     carry: Sequence[str],
     bucket: Column,
     out: str = "prev",
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``out``: struct of the ``order`` and ``carry`` columns of the previous row of the same keys, or null."""
     value = F.struct(*[F.col(c) for c in list(order) + [c for c in carry if c not in order]])
-    return running(df, keys, [F.col(c) for c in order], bucket, value, "max", "before", out)
+    return running(df, keys, [F.col(c) for c in order], bucket, value, "max", "before", out, distinct_on)
 
 
 def next_row(

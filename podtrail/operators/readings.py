@@ -22,8 +22,10 @@ def distinct_readings(obs: DataFrame, *columns: str) -> DataFrame:
 
 def with_previous_reading(obs: DataFrame, *carry: str, bucket_s: float = READING_BUCKET_S) -> DataFrame:
     """Distinct readings with ``prev``: the run's previous reading in (observed_at, obs_id) order."""
-    d = distinct_readings(obs, "run_id", "observed_at", *carry)
-    return previous_row(d, ["run_id"], ["observed_at", "obs_id"], list(carry), time_bucket("observed_at", bucket_s))
+    d = obs.select(*dict.fromkeys(["obs_id", "run_id", "observed_at", *carry]))
+    return previous_row(
+        d, ["run_id"], ["observed_at", "obs_id"], list(carry), time_bucket("observed_at", bucket_s), distinct_on=["obs_id"]
+    )
 
 
 def phase_transitions(obs: DataFrame) -> DataFrame:
