@@ -9,6 +9,7 @@ from podtrail.functions.time import seconds_between
 from podtrail.operators.deletions import DELETED, cleanup_status
 from podtrail.operators.ordered import running, time_bucket
 from podtrail.operators.reconcile import match_pods, plan_submissions
+from podtrail.workspace import checkpoint_root
 from podtrail.schemas import ATTACH, CREATE, FAILURE_OUTCOMES, FINISHED_OUTCOMES, START_FATAL
 
 # Width of the time buckets for scanning an application's submissions and runs together.
@@ -106,6 +107,7 @@ def ambiguity_clusters(requests: DataFrame, pods: DataFrame) -> DataFrame:
     reliable checkpoint to cut lineage, and only the count of changed labels
     (at most one row) reaches the driver.
     """
+    checkpoint_root(requests.sparkSession)
     edges = match_pods(requests, pods).select("request_id", F.col("run_id").alias("pod")).distinct().checkpoint()
     labels = edges.select("request_id").distinct().withColumn("cluster", F.col("request_id")).checkpoint()
     while True:
