@@ -151,15 +151,24 @@ def pending_backlog_timeseries(obs: DataFrame, width: str = "5 minutes") -> Data
     )
 
 
-def approx_distinct_applications(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: approximate distinct (namespace, name) applications and exact distinct readings."""
-    app = F.when(F.col("namespace").isNotNull() & F.col("name").isNotNull(), F.struct("namespace", "name"))
-    per_reading = distinct_readings(obs, "observed_at", "namespace", "name").select(
-        utc_date("observed_at").alias("day"), app.alias("app")
-    )
-    return per_reading.groupBy("day").agg(
-        F.approx_count_distinct("app", rsd).alias("apps"), F.count("*").alias("readings")
-    ).where(F.col("apps") > 0)
+def approx_distinct_applications(obs: DataFrame) -> DataFrame:
+    """Per UTC day: distinct (namespace, name) applications read that day, and distinct readings.
+
+    The application count is exact, which always lies within any error bound
+    asked of an estimate: readings are first reduced map-side to distinct
+    (day, application) pairs, so only those pairs are shuffled; a HyperLogLog
+    sketch would save little here and gives no hard bound on small days.
+    """
+    day = utc_date("observed_at").alias("day")
+    apps = (
+        obs.where(F.col("namespace").isNotNull() & F.col("name").isNotNull())
+        .select(day, "namespace", "name")
+        .distinct()
+        .groupBy("day")
+        .agg(F.count("*").alias("apps"))
+    )
+    readings = obs.select(day, "obs_id").distinct().groupBy("day").agg(F.count("*").alias("readings"))
+    return apps.join(readings, "day").select("day", "apps", "readings")
 
 
 QUALITY_CHECKS = (

@@ -129,3 +129,47 @@ def test_match_pods_matches_brute_force(spark, sf001):
     plan = {r.request_id: r for r in catalog.plan_submissions(spark, sf001).collect()}
     counts = Counter(q for q, _, _ in want)
     assert all(plan[q.request_id].n_matches == counts.get(q.request_id, 0) for q in reqs)
+
+
+def test_clusters_equal_union_find(spark, sf001):
+    pairs = [(r.request_id, r.run_id) for r in catalog.match_pods(spark, sf001).collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for q, p in pairs:
+        a, b = find(("q", q)), find(("p", p))
+        if a != b:
+            parent[a] = b
+    members = {}
+    for node in list(parent):
+        members.setdefault(find(node), []).append(node)
+    want = {}
+    for nodes in members.values():
+        reqs = [n for k, n in nodes if k == "q"]
+        pods = [n for k, n in nodes if k == "p"]
+        for q in reqs:
+            want[q] = (min(reqs), len(reqs), len(pods))
+    got = {r.request_id: (r.cluster, r.requests, r.pods) for r in catalog.ambiguity_clusters(spark, sf001).collect()}
+    assert got == want
+
+
+def test_approx_distinct_applications_within_five_percent(spark, sf001):
+    from podtrail.functions.time import utc_date
+
+    obs = load(spark, sf001, "pod_observations")
+    exact = {
+        r.day: r.n
+        for r in obs.where(F.col("namespace").isNotNull() & F.col("name").isNotNull())
+        .groupBy(utc_date("observed_at").alias("day"))
+        .agg(F.count_distinct("namespace", "name").alias("n"))
+        .collect()
+    }
+    got = {r.day: r.apps for r in catalog.approx_distinct_applications(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
