@@ -21,7 +21,7 @@ from podtrail.workspace import fresh_location
 
 READING_COLUMNS = [f.name for f in POD_OBSERVATIONS.fields]
 # Readings ingested from this instant on count as newly arrived in the merge and snapshot reports.
-LATE_ARRIVAL_CUTOFF = "2026-03-16 00:00:00"
+LATE_ARRIVAL_CUTOFF = "2026-03-16T00:00:00Z"
 
 
 def _obs(spark: SparkSession, base: str) -> DataFrame:
