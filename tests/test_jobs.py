@@ -7,13 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import podtrail.operators as ops_pkg
 from podtrail.operators.outcomes import run_outcomes
 from podtrail.operators.readings import distinct_readings
 from podtrail.plans import catalog, jobs
 from podtrail.schemas import POD_DELETIONS
 from podtrail.sources.tables import load, read_table, write_table
 
-from helpers import spark_rows
+from helpers import assert_same_rows, spark_rows, sql_file
 
 
 def test_table_round_trip_all_formats(spark, sf001):
@@ -51,6 +52,13 @@ def test_upsert_equals_full_recompute(spark, sf001):
     assert spark_rows(got) == spark_rows(run_outcomes(load(spark, sf001, "pod_observations")).select(*got.columns))
 
 
+@pytest.mark.parametrize("job", ["run_outcomes_job", "outcomes_upsert"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_outcome_table_jobs_match_reference_sql(spark, request, which, job):
+    base = request.getfixturevalue(which)
+    assert_same_rows(getattr(catalog, job)(spark, base), sql_file(ops_pkg, "run_outcomes"), base)
+
+
 def test_run_outcomes_job_rerun_is_stable(spark, sf001):
     a, b = catalog.run_outcomes_job(spark, sf001), catalog.run_outcomes_job(spark, sf001)
     assert spark_rows(a) == spark_rows(b)
