@@ -51,8 +51,8 @@ def _is_terminal() -> Column:
     return F.coalesce(F.col("phase").isin(*TERMINAL_PHASES), F.lit(False))
 
 
-def startup_aggregate(timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> Column:
-    """Earliest reading that settles startup, as struct(observed_at, obs_id, verdict, detail)."""
+def startup_candidate(timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> Column:
+    """A reading that settles startup as struct(observed_at, obs_id, verdict, detail); null otherwise."""
     code = _startup_code(timeout_s)
     decided = F.struct(
         F.col("observed_at"),
@@ -60,11 +60,11 @@ def startup_aggregate(timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> Column:
         code.alias("verdict"),
         F.when(code == F.lit(START_FATAL), F.col(_FATAL)).alias("detail"),
     )
-    return F.min(F.when(code.isNotNull(), decided)).alias("_start")
+    return F.when(code.isNotNull(), decided)
 
 
-def completion_aggregate() -> Column:
-    """Earliest reading with a terminal phase, as struct(observed_at, obs_id, phase, failed, detail)."""
+def completion_candidate() -> Column:
+    """A terminal reading as struct(observed_at, obs_id, phase, failed, detail); null otherwise."""
     decided = F.struct(
         F.col("observed_at"),
         F.col("obs_id"),
@@ -72,7 +72,29 @@ def completion_aggregate() -> Column:
         exit_failed().alias("failed"),
         exit_detail().alias("detail"),
     )
-    return F.min(F.when(_is_terminal(), decided)).alias("_end")
+    return F.when(_is_terminal(), decided)
+
+
+def with_decisions(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, keep=("run_id",)) -> DataFrame:
+    """Each reading reduced to the ``keep`` columns and its ``_start`` and ``_end`` candidates.
+
+    The candidates are small structs built once per reading, before any
+    shuffle, so the map-side aggregation sorts and spills only them and never
+    the container status arrays.
+    """
+    return _with_fatal(obs).select(
+        *keep, startup_candidate(timeout_s).alias("_start"), completion_candidate().alias("_end")
+    )
+
+
+def startup_aggregate() -> Column:
+    """Earliest reading that settles startup, over the ``_start`` candidates of ``with_decisions``."""
+    return F.min("_start").alias("_start")
+
+
+def completion_aggregate() -> Column:
+    """Earliest terminal reading, over the ``_end`` candidates of ``with_decisions``."""
+    return F.min("_end").alias("_end")
 
 
 def outcome_columns() -> list[Column]:
@@ -101,9 +123,9 @@ def startup_verdicts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_
     """
     start = F.col("_start")
     return (
-        _with_fatal(obs)
+        with_decisions(obs, timeout_s)
         .groupBy("run_id")
-        .agg(startup_aggregate(timeout_s))
+        .agg(startup_aggregate())
         .select(
             "run_id",
             F.coalesce(start["verdict"], F.lit(PENDING_OUTCOME)).alias("verdict"),
@@ -122,6 +144,7 @@ def completion_verdicts(obs: DataFrame) -> DataFrame:
     end = F.col("_end")
     return (
         obs.where(F.col("phase").isin(*TERMINAL_PHASES))
+        .select("run_id", completion_candidate().alias("_end"))
         .groupBy("run_id")
         .agg(completion_aggregate())
         .select(
@@ -142,16 +165,16 @@ def run_outcomes(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -
     one the run is RUNNING. One shuffle, no join.
     """
     return (
-        _with_fatal(obs)
+        with_decisions(obs, timeout_s)
         .groupBy("run_id")
-        .agg(startup_aggregate(timeout_s), completion_aggregate())
+        .agg(startup_aggregate(), completion_aggregate())
         .select("run_id", *outcome_columns())
     )
 
 
 def _earliest_non_null(column: str) -> Column:
     value = F.col(column)
-    return F.min(F.when(value.isNotNull(), F.struct("observed_at", "obs_id", value)))[column]
+    return F.when(value.isNotNull(), F.struct("observed_at", "obs_id", value))
 
 
 def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
@@ -164,15 +187,25 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
     """
     start, end = F.col("_start"), F.col("_end")
     return (
-        _with_fatal(obs)
+        with_decisions(
+            obs,
+            timeout_s,
+            keep=(
+                "run_id",
+                "wait_started_at",
+                "observed_at",
+                _earliest_non_null("namespace").alias("_namespace"),
+                _earliest_non_null("name").alias("_name"),
+            ),
+        )
         .groupBy("run_id")
         .agg(
-            _earliest_non_null("namespace").alias("namespace"),
-            _earliest_non_null("name").alias("name"),
+            F.min("_namespace")["namespace"].alias("namespace"),
+            F.min("_name")["name"].alias("name"),
             F.min("wait_started_at").alias("wait_started_at"),
             F.min("observed_at").alias("first_seen"),
             F.max("observed_at").alias("last_seen"),
-            startup_aggregate(timeout_s),
+            startup_aggregate(),
             completion_aggregate(),
         )
         .select(

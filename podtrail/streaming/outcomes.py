@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from podtrail.operators.ordered import running, time_bucket
-from podtrail.operators.outcomes import _with_fatal, completion_aggregate, outcome_columns, startup_aggregate
+from podtrail.operators.outcomes import completion_aggregate, outcome_columns, startup_aggregate, with_decisions
 from podtrail.schemas import DEFAULT_STARTUP_TIMEOUT_S, POD_OBSERVATIONS
 from podtrail.sources.tables import read_table, write_table
 
@@ -105,9 +105,9 @@ def session_outcomes(
     if readings.isStreaming:
         df = df.withWatermark("observed_at", f"{delay} 1 second")
     return (
-        _with_fatal(df)
+        with_decisions(df, timeout_s, keep=("run_id", "observed_at"))
         .groupBy("run_id", session.alias("_session"))
-        .agg(startup_aggregate(timeout_s), completion_aggregate())
+        .agg(startup_aggregate(), completion_aggregate())
         .select(
             "run_id",
             F.col("_session")["start"].alias("session_start"),
