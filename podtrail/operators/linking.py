@@ -9,7 +9,7 @@ from podtrail.functions.time import seconds_between
 from podtrail.operators.deletions import DELETED, cleanup_status
 from podtrail.operators.ordered import running, time_bucket
 from podtrail.operators.reconcile import match_pods, plan_submissions
-from podtrail.workspace import checkpoint_root
+from podtrail.workspace import checkpoint_root, materialized
 from podtrail.schemas import ATTACH, CREATE, FAILURE_OUTCOMES, FINISHED_OUTCOMES, START_FATAL
 
 # Width of the time buckets for scanning an application's submissions and runs together.
@@ -23,6 +23,7 @@ def run_request_asof(runs: DataFrame, requests: DataFrame, bucket_s: float = LIN
     submitted_at go to the larger request_id. An as-of join written as one
     ordered scan over submissions and runs merged per application.
     """
+    runs = materialized(runs.select("run_id", "namespace", "name", "wait_started_at"))
     req = requests.select(
         "namespace",
         F.col("application_name").alias("name"),

@@ -2,7 +2,8 @@
 
 Every report starts from :func:`run_facts`, a single aggregation over the
 readings keyed by run, so each needs one pass over the readings plus work
-proportional to the number of runs.
+proportional to the number of runs. Reports that read the per-run table
+several times (ordered scans read their input twice) materialize it first.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from podtrail.schemas import (
     STARTED,
     SUCCEEDED,
 )
+from podtrail.workspace import materialized
 
 # Width of the time buckets an application's runs are cut into for ordered scans.
 RUN_BUCKET_S = 6 * 3600.0
@@ -195,7 +197,9 @@ def flaky_applications(
 ) -> DataFrame:
     """Applications with both succeeded and failed runs, and how often consecutive results flip."""
     runs = _app_runs(obs, timeout_s).where((F.col("outcome") == F.lit(SUCCEEDED)) | _is_failure())
-    runs = runs.withColumn("_ok", F.col("outcome") == F.lit(SUCCEEDED))
+    runs = materialized(
+        runs.select("run_id", "namespace", "name", "wait_started_at", (F.col("outcome") == F.lit(SUCCEEDED)).alias("_ok"))
+    )
     keys, order, bucket = _by_app_in_order(runs, bucket_s)
     pairs = previous_row(runs, keys, order, ["_ok"], bucket)
     flip = F.col("prev").isNotNull() & (F.col("prev")["_ok"] != F.col("_ok"))
@@ -214,13 +218,13 @@ def retry_sessions(
     obs: DataFrame, gap_s: float = 1800.0, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, bucket_s: float = RUN_BUCKET_S
 ) -> DataFrame:
     """An application's runs split where the wait start moves on by more than ``gap_s``; per session its size and end."""
-    runs = _app_runs(obs, timeout_s)
+    runs = materialized(_app_runs(obs, timeout_s).select("run_id", "namespace", "name", "wait_started_at", "outcome"))
     keys, order, bucket = _by_app_in_order(runs, bucket_s)
     with_prev = previous_row(runs, keys, order, [], bucket)
     starts = F.col("prev").isNull() | (
         seconds_between(F.col("wait_started_at"), F.col("prev")["wait_started_at"]) > F.lit(gap_s)
     )
-    flagged = with_prev.withColumn("_starts", starts).drop("prev")
+    flagged = materialized(with_prev.withColumn("_starts", starts).drop("prev"))
     sessions = running(
         flagged, keys, [F.col(c) for c in order], bucket,
         F.when(F.col("_starts"), F.col("wait_started_at")), "max", "upto", "session_start",
@@ -236,7 +240,9 @@ def time_to_recovery(
     obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, bucket_s: float = RUN_BUCKET_S
 ) -> DataFrame:
     """Per failed run: the application's next succeeded run and the seconds between their decisions."""
-    runs = _app_runs(obs, timeout_s)
+    runs = materialized(
+        _app_runs(obs, timeout_s).select("run_id", "namespace", "name", "wait_started_at", "outcome", "decided_at")
+    )
     keys, order, bucket = _by_app_in_order(runs, bucket_s)
     nxt = next_row(runs, keys, order, ["decided_at"], bucket, where=F.col("outcome") == F.lit(SUCCEEDED))
     return nxt.where(_is_failure()).select(
@@ -257,10 +263,12 @@ def pod_name_reuse(
     latest end among earlier runs reaches its start, and a later one exactly
     when the next start falls within its own interval.
     """
-    runs = _app_runs(obs, timeout_s).select("run_id", "namespace", "name", "wait_started_at", "last_seen")
+    runs = materialized(_app_runs(obs, timeout_s).select("run_id", "namespace", "name", "wait_started_at", "last_seen"))
     valid = F.col("last_seen") >= F.col("wait_started_at")
     keys, order, bucket = _by_app_in_order(runs, bucket_s)
-    ends = running(runs, keys, [F.col(c) for c in order], bucket, F.when(valid, F.col("last_seen")), "max", "before", "_prev_end")
+    ends = materialized(
+        running(runs, keys, [F.col(c) for c in order], bucket, F.when(valid, F.col("last_seen")), "max", "before", "_prev_end")
+    )
     starts = running(ends, keys, [F.col(c) for c in order], bucket, F.when(valid, F.col("wait_started_at")), "min", "after", "_next_start")
     overlaps = valid & (
         (F.col("_prev_end") >= F.col("wait_started_at")) | (F.col("_next_start") <= F.col("last_seen"))
@@ -286,8 +294,10 @@ def concurrent_runs(
     ends at the same instant since intervals are closed; the running sum is
     computed with the bucketed scan so a large namespace is not one task.
     """
-    runs = run_facts(obs, timeout_s).select(
-        "run_id", "namespace", F.least("wait_started_at", "first_seen").alias("_start"), F.col("last_seen").alias("_end")
+    runs = materialized(
+        run_facts(obs, timeout_s).select(
+            "run_id", "namespace", F.least("wait_started_at", "first_seen").alias("_start"), F.col("last_seen").alias("_end")
+        )
     )
     events = runs.select("namespace", "run_id", F.col("_start").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("delta")).unionByName(
         runs.select("namespace", "run_id", F.col("_end").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("delta"))

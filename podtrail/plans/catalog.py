@@ -17,7 +17,7 @@ from podtrail.plans import jobs
 from podtrail.schemas import POD_DELETIONS, POD_OBSERVATIONS
 from podtrail.sources import tables as storage
 from podtrail.sources.tables import load, table_path
-from podtrail.workspace import fresh_location
+from podtrail.workspace import fresh_location, materialized
 
 READING_COLUMNS = [f.name for f in POD_OBSERVATIONS.fields]
 # Readings ingested from this instant on count as newly arrived in the merge and snapshot reports.
@@ -141,8 +141,14 @@ def run_request_asof(spark: SparkSession, base: str) -> DataFrame:
     return _request_links(spark, base)
 
 
-def images_by_outcome(spark: SparkSession, base: str) -> DataFrame:
+def _linkable_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The per-run columns that request linking and outcome reports read, computed once."""
     facts = outcomes.run_facts(_obs(spark, base))
+    return materialized(facts.select("run_id", "namespace", "name", "wait_started_at", "outcome"))
+
+
+def images_by_outcome(spark: SparkSession, base: str) -> DataFrame:
+    facts = _linkable_runs(spark, base)
     links = linking.run_request_asof(facts, _requests(spark, base))
     with_outcome = links.join(facts.select("run_id", "outcome"), "run_id")
     return linking.images_by_outcome(with_outcome, _requests(spark, base))
@@ -360,8 +366,7 @@ def daily_run_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def submission_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    obs = _obs(spark, base)
-    facts = outcomes.run_facts(obs)
+    facts = _linkable_runs(spark, base)
     links = linking.run_request_asof(facts, _requests(spark, base))
     report = linking.submission_outcomes(
         _requests(spark, base), _pods(spark, base), facts.select("run_id", "outcome"), links, _deletions(spark, base)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -29,3 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one job run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a reliable checkpoint under the checkpoint root.
+
+    For per-run tables that several later stages read: each reader scans the
+    checkpoint instead of re-running the aggregation over all readings.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
