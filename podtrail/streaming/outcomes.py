@@ -23,6 +23,7 @@ Two Structured Streaming queries:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,12 +77,22 @@ def start_lateness_filter(
             earlier_max = log.agg(F.max("max_observed_at")).first()[0]
         except Exception:  # no earlier batch has been logged yet
             earlier_max = None
-        accepted = accept_on_time(batch, earlier_max, delay_micros).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_table(
-            accepted, accepted_uri, "parquet", "overwrite", partition_by=["batch_id"], partitionOverwriteMode="dynamic"
-        )
-        stats = batch.agg(F.max("observed_at").alias("max_observed_at")).withColumn("batch_id", F.lit(batch_id))
-        write_table(stats, f"{log_uri}/batch={batch_id}", "parquet", "overwrite")
+        # The batch is read four times (per-instant maxima twice, the join, the
+        # batch maximum); keeping it for the batch's duration reads the source
+        # files once. A micro-batch is bounded by the source's per-trigger limit,
+        # and a lost block is recomputed from the replayable source.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            accepted = accept_on_time(batch, earlier_max, delay_micros).withColumn(
+                "batch_id", F.lit(batch_id).cast("long")
+            )
+            write_table(
+                accepted, accepted_uri, "parquet", "overwrite", partition_by=["batch_id"], partitionOverwriteMode="dynamic"
+            )
+            stats = batch.agg(F.max("observed_at").alias("max_observed_at")).withColumn("batch_id", F.lit(batch_id))
+            write_table(stats, f"{log_uri}/batch={batch_id}", "parquet", "overwrite")
+        finally:
+            batch.unpersist()
 
     return (
         readings.writeStream.foreachBatch(process)
