@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podtrail.operators.ordered import running, time_bucket
 from podtrail.operators.readings import READING_BUCKET_S, distinct_readings
+from podtrail.functions.time import MICROS_PER_SECOND, micros_between, utc_date
 from podtrail.schemas import DELETED_STATUS_CODES, FINISHED_OUTCOMES
 
 DELETED = "DELETED"
@@ -14,6 +15,40 @@ DELETE_FAILED = "DELETE_FAILED"
 NOT_ATTEMPTED = "NOT_ATTEMPTED"
 
 
+def cleanup_latency(facts: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Per (namespace, UTC day of the verdict): how soon finished runs got a successful cleanup call.
+
+    ``facts`` holds run_id, namespace, outcome and decided_at per run. A
+    finished run (FAILED or SUCCEEDED) is cleaned when a call for its run_id
+    answered 200, 202 or 404 at or after its verdict; its latency is the
+    seconds from the verdict to the earliest such call. Columns: finished and
+    cleaned run counts, mean and largest latency of the cleaned runs.
+
+    One left join on run_id with the time test as its condition, so each call
+    meets only its own run's row; the per-run minimum then reuses the join's
+    partitioning on run_id.
+    """
+    finished = facts.where(F.col("outcome").isin(*FINISHED_OUTCOMES)).select("run_id", "namespace", "decided_at")
+    calls = deletions.where(F.col("run_id").isNotNull() & F.col("status_code").isin(*DELETED_STATUS_CODES)).select(
+        F.col("run_id").alias("_call_run"), "requested_at"
+    )
+    cond = (F.col("run_id") == F.col("_call_run")) & (F.col("requested_at") >= F.col("decided_at"))
+    per_run = (
+        finished.join(calls, cond, "left")
+        .groupBy("run_id", "namespace", "decided_at")
+        .agg(F.min("requested_at").alias("_cleaned_at"))
+        .withColumn("_latency_us", micros_between(F.col("_cleaned_at"), F.col("decided_at")))
+    )
+    # Whole microseconds sum exactly, so the mean does not depend on summation order.
+    per_second = F.lit(float(MICROS_PER_SECOND))
+    return per_run.groupBy("namespace", utc_date("decided_at").alias("day")).agg(
+        F.count("*").alias("finished"),
+        F.count("_cleaned_at").alias("cleaned"),
+        (F.avg("_latency_us") / per_second).alias("mean_latency_s"),
+        (F.max("_latency_us") / per_second).alias("max_latency_s"),
+    )
+
+
 def deletion_errors(deletions: DataFrame) -> DataFrame:
     """Failed cleanup calls (not 200, 202 or 404) per (namespace, status_code)."""
     failed = deletions.where(~F.col("status_code").isin(*DELETED_STATUS_CODES))

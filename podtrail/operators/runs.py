@@ -184,6 +184,27 @@ def failure_rate_sliding(
     )
 
 
+def startup_within_timeout_by_day(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
+    """Per (UTC day of the wait start, namespace): runs by startup verdict and the share that started in time.
+
+    A run started in time when its startup verdict is STARTED: a non-Pending
+    reading came before any fatal waiting reason and within ``timeout_s``.
+    """
+    startup = F.col("startup")
+    return (
+        run_facts(obs, timeout_s)
+        .groupBy(utc_date("wait_started_at").alias("day"), "namespace")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count(F.when(startup == F.lit(STARTED), 1)).alias("started"),
+            F.count(F.when(startup == F.lit(START_FATAL), 1)).alias("start_fatal"),
+            F.count(F.when(startup == F.lit(START_TIMEOUT), 1)).alias("start_timeout"),
+            F.count(F.when(startup == F.lit(PENDING_OUTCOME), 1)).alias("pending"),
+        )
+        .withColumn("started_share", F.col("started") / F.col("runs"))
+    )
+
+
 def _app_runs(obs: DataFrame, timeout_s: float) -> DataFrame:
     return _named(run_facts(obs, timeout_s))
 

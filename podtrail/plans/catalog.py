@@ -352,6 +352,15 @@ def leaked_pods_job(spark: SparkSession, base: str) -> DataFrame:
     return read_table_at(spark, out)
 
 
+def cleanup_latency(spark: SparkSession, base: str) -> DataFrame:
+    facts = outcomes.run_facts(_obs(spark, base)).select("run_id", "namespace", "outcome", "decided_at")
+    return deletions.cleanup_latency(facts, _deletions(spark, base))
+
+
+def startup_within_timeout_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return runs.startup_within_timeout_by_day(_obs(spark, base))
+
+
 def deletion_audit_job(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_location(spark, "deletion_audit")
     jobs.write_deletion_audit(outcomes.run_outcomes(_obs(spark, base)), _deletions(spark, base), out)
