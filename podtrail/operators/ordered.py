@@ -54,7 +54,7 @@ def running(
     values contribute nothing; null keys form their own group. ``order`` must
     make rows distinct within a key, and ``bucket`` must not decrease along it.
     With ``distinct_on``, rows equal in those columns (and the keys) are kept
-    once, in the same shuffle.
+    once, in the same shuffle; such copies must be equal in every column.
 
     The rows are shuffled once, on (keys, bucket), for the window and the
     join with the carried values; the per-bucket summary is pre-aggregated
@@ -64,7 +64,11 @@ def running(
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     raw = df.withColumn("_group", group).withColumn("_bucket", bucket)
     d = raw.repartition("_group", "_bucket")
-    if distinct_on:
+    # A minimum or maximum ignores repeated values, so copies only need removing
+    # from the output, which the window pass does itself; a sum needs them
+    # removed before it counts.
+    copies_in_window = bool(distinct_on) and how in ("max", "min")
+    if distinct_on and not copies_in_window:
         d = d.dropDuplicates(["_group", "_bucket", *distinct_on])
     d = d.withColumn("_value", value)
     # Minimums and maximums ignore repeated rows, so their per-bucket summary is
@@ -87,6 +91,17 @@ def running(
         raise ValueError(f"unknown frame {frame!r}")
 
     local = d.withColumn("_local", agg("_value").over(row_window))
+    if copies_in_window:
+        # Copies tie on the whole order, so they are adjacent. "before" keeps the
+        # first copy (its window holds no copy of itself), "after" the last one,
+        # and "upto" either. Same partitioning and order, so no extra sort.
+        ordered = Window.partitionBy("_group", "_bucket").orderBy(*order)
+        near = F.lead if frame == "after" else F.lag
+        same = F.lit(True)
+        for c in distinct_on:
+            same = same & near(F.col(c)).over(ordered).eqNullSafe(F.col(c))
+        has_neighbour = near(F.lit(1)).over(ordered).isNotNull()
+        local = local.withColumn("_copy", has_neighbour & same).where(~F.col("_copy")).drop("_copy")
     carry = (
         summary_input.groupBy(F.col("_group").alias("_c_group"), F.col("_bucket").alias("_c_bucket"))
         .agg(agg("_value").alias("_total"))
