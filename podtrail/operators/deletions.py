@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podtrail.operators.ordered import running, time_bucket
-from podtrail.operators.readings import READING_BUCKET_S, distinct_readings
+from podtrail.operators.readings import READING_BUCKET_S
 from podtrail.functions.time import MICROS_PER_SECOND, micros_between, utc_date
 from podtrail.schemas import DELETED_STATUS_CODES, FINISHED_OUTCOMES
 
@@ -86,7 +86,9 @@ def state_at_deletion(deletions: DataFrame, obs: DataFrame, bucket_s: float = RE
     takes the latest reading before it, with the bucketed scan keeping a
     long run from landing in one task.
     """
-    readings = distinct_readings(obs, "run_id", "observed_at", "phase").select(
+    # Re-delivered copies of a reading carry the same struct, so the running
+    # maximum is the same with them: no de-duplication shuffle is needed.
+    readings = obs.where(F.col("run_id").isNotNull()).select(
         "run_id", F.col("observed_at").alias("t"), F.lit(0).alias("kind"), F.col("obs_id").alias("id"),
         F.struct("observed_at", "obs_id", "phase").alias("_r"),
     )
