@@ -68,10 +68,13 @@ def observation_gaps(obs: DataFrame, threshold_s: float = 600.0) -> DataFrame:
 
 def late_observations(obs: DataFrame, threshold_s: float = 600.0) -> DataFrame:
     """Per UTC day of observed_at and namespace: readings, those ingested over ``threshold_s`` late, max delay."""
-    d = distinct_readings(obs, "observed_at", "ingested_at", "namespace")
+    # Copies of a reading share every column, so grouping on (day, namespace,
+    # obs_id) removes them; the aggregate holds only fixed-width values and runs
+    # as a map-side hash aggregate.
     delay = seconds_between("ingested_at", "observed_at")
     return (
-        d.select(utc_date("observed_at").alias("day"), "namespace", delay.alias("delay"))
+        obs.groupBy(utc_date("observed_at").alias("day"), "namespace", "obs_id")
+        .agg(F.max(delay).alias("delay"))
         .groupBy("day", "namespace")
         .agg(
             F.count("*").alias("total"),
