@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from podtrail.functions.statuses import driver_exit_code
 from podtrail.operators.outcomes import run_facts
-from podtrail.operators.readings import distinct_readings
+from podtrail.operators.ordered import running, time_bucket
+from podtrail.operators.readings import READING_BUCKET_S
 from podtrail.schemas import DEFAULT_STARTUP_TIMEOUT_S, STARTED, TERMINAL_PHASES
 
 
@@ -18,17 +19,23 @@ def _after(at: str, obs_id: str) -> Column:
     )
 
 
-def activity_after_terminal(obs: DataFrame) -> DataFrame:
-    """Runs whose readings go on after their first terminal reading: how many, and the last phase."""
-    first_end = (
-        obs.where(F.col("phase").isin(*TERMINAL_PHASES))
-        .groupBy("run_id")
-        .agg(F.min(F.struct("observed_at", "obs_id")).alias("_end"))
-        .select("run_id", F.col("_end")["observed_at"].alias("_at"), F.col("_end")["obs_id"].alias("_id"))
+def activity_after_terminal(obs: DataFrame, bucket_s: float = READING_BUCKET_S) -> DataFrame:
+    """Runs whose readings go on after their first terminal reading: how many, and the last phase.
+
+    One bucketed ordered scan per run gives each distinct reading the earliest
+    terminal reading strictly before it; the reading is later activity exactly
+    when there is one. A run with a large share of all readings is spread over
+    its time buckets, and copies of a reading are dropped in the same pass.
+    """
+    terminal = F.col("phase").isin(*TERMINAL_PHASES)
+    readings = obs.select("obs_id", "run_id", "observed_at", "phase")
+    scanned = running(
+        readings, ["run_id"], [F.col("observed_at"), F.col("obs_id")], time_bucket("observed_at", bucket_s),
+        F.when(terminal, F.struct("observed_at", "obs_id")), "min", "before", "_end", distinct_on=["obs_id"],
     )
-    later = distinct_readings(obs, "run_id", "observed_at", "phase").join(first_end, "run_id").where(_after("_at", "_id"))
+    later = scanned.where(F.col("_end").isNotNull())
     return later.groupBy("run_id").agg(
-        F.first("_at").alias("first_terminal_at"),
+        F.min("_end")["observed_at"].alias("first_terminal_at"),
         F.count("*").alias("later_readings"),
         F.max(F.struct("observed_at", "obs_id", "phase"))["phase"].alias("last_phase"),
     )
