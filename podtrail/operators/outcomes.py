@@ -97,9 +97,9 @@ def completion_aggregate() -> Column:
     return F.min("_end").alias("_end")
 
 
-def outcome_columns() -> list[Column]:
-    """outcome, decided_at and detail from the ``_start`` and ``_end`` aggregates."""
-    start, end = F.col("_start"), F.col("_end")
+def outcome_columns(start_col: str = "_start", end_col: str = "_end") -> list[Column]:
+    """outcome, decided_at and detail from the startup and completion aggregates (``_start``, ``_end``)."""
+    start, end = F.col(start_col), F.col(end_col)
     startup_ended = start["verdict"] != F.lit(STARTED)
     outcome = (
         F.when(start.isNull(), F.lit(PENDING_OUTCOME))
@@ -172,6 +172,43 @@ def run_outcomes(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -
     )
 
 
+def outcome_snapshot_diff(obs: DataFrame, cutoff: str, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
+    """Runs whose outcome appeared or changed once readings ingested from ``cutoff`` on were included.
+
+    The outcome before (readings ingested before ``cutoff``) and after (all
+    readings) come from one aggregation: the "before" candidates are the same
+    structs restricted to the earlier readings, so the readings are scanned and
+    shuffled once. A run without earlier readings is NEW; one whose outcome,
+    decided_at or detail differs (nulls equal) is CHANGED; others give no row.
+    """
+    before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp")
+    per_run = (
+        with_decisions(obs, timeout_s, keep=("run_id", before.alias("_before")))
+        .groupBy("run_id")
+        .agg(
+            startup_aggregate(),
+            completion_aggregate(),
+            F.min(F.when(F.col("_before"), F.col("_start"))).alias("_old_start"),
+            F.min(F.when(F.col("_before"), F.col("_end"))).alias("_old_end"),
+            F.max("_before").alias("_in_old"),
+        )
+    )
+    names = ("outcome", "decided_at", "detail")
+    new_cols = outcome_columns()
+    old_cols = [c.alias(f"old_{n}") for c, n in zip(outcome_columns("_old_start", "_old_end"), names)]
+    d = per_run.select("run_id", "_in_old", *new_cols, *old_cols)
+    same = F.lit(True)
+    for n in names:
+        same = same & F.col(n).eqNullSafe(F.col(f"old_{n}"))
+    change = F.when(~F.col("_in_old"), F.lit("NEW")).when(~same, F.lit("CHANGED"))
+    return d.select(
+        "run_id",
+        change.alias("change"),
+        F.when(F.col("_in_old"), F.col("old_outcome")).alias("old_outcome"),
+        F.col("outcome").alias("new_outcome"),
+    ).where(F.col("change").isNotNull())
+
+
 def _earliest_non_null(column: str) -> Column:
     value = F.col(column)
     return F.when(value.isNotNull(), F.struct("observed_at", "obs_id", value))

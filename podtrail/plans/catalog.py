@@ -278,20 +278,7 @@ def concurrent_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def outcome_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     """Run outcomes that appeared or changed once readings ingested from the cutoff on were included."""
-    obs = _obs(spark, base)
-    old = outcomes.run_outcomes(obs.where(F.col("ingested_at") < F.lit(LATE_ARRIVAL_CUTOFF).cast("timestamp")))
-    new = outcomes.run_outcomes(obs)
-    o = old.select("run_id", *[F.col(c).alias(f"old_{c}") for c in ("outcome", "decided_at", "detail")])
-    joined = new.join(o, "run_id", "left")
-    same = (
-        F.col("outcome").eqNullSafe(F.col("old_outcome"))
-        & F.col("decided_at").eqNullSafe(F.col("old_decided_at"))
-        & F.col("detail").eqNullSafe(F.col("old_detail"))
-    )
-    change = F.when(F.col("old_outcome").isNull(), F.lit("NEW")).when(~same, F.lit("CHANGED"))
-    return joined.select(
-        "run_id", change.alias("change"), "old_outcome", F.col("outcome").alias("new_outcome")
-    ).where(F.col("change").isNotNull())
+    return outcomes.outcome_snapshot_diff(_obs(spark, base), LATE_ARRIVAL_CUTOFF)
 
 
 # Deletions.
