@@ -30,7 +30,9 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r" \s"), re.compile(r"[^\S ] ")
 
 SLICE_CHARS = 1 << 20
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 400_000
+SHORT_WORD = 40
+NO_MERGE = 1 << 40
 
 
 def _byte_letters() -> list[str]:
@@ -67,16 +69,16 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
 
 
 class _Remembered(dict):
-    """Values computed on first use; forgets everything when full, which changes speed only."""
+    """Values computed on first use and kept until full; common words come early, so they stay known."""
 
     def __init__(self, make, most: int = REMEMBERED_PIECES):
         super().__init__()
         self.make, self.most = make, most
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(self) < self.most:
+            self[key] = value
         return value
 
 
@@ -85,6 +87,7 @@ class Transducer:
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int] | None = None):
         self.vocab, self.special = vocab, special or {}
+        self._id_bytes = {token: i.to_bytes(4, "little") for token, i in vocab.items()}
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.lookahead = sufficient_lookahead(merges)
         self.window = 2 * self.lookahead + 2 * max(map(len, vocab), default=1)
@@ -101,6 +104,24 @@ class Transducer:
 
     def merged(self, letters: str) -> list[str]:
         """Tokens of a whole string: the lowest-ranked pair merges first, the leftmost among equals."""
+        return self._merged_short(letters) if len(letters) <= SHORT_WORD else self._merged_long(letters)
+
+    def _merged_short(self, letters: str) -> list[str]:
+        """Looks for the best pair anew after each merge, which is fastest on a few letters."""
+        rank, parts = self.ranks.get, list(letters)
+        order = [rank(pair, NO_MERGE) for pair in zip(letters, letters[1:])]
+        while order and (best := min(order)) != NO_MERGE:
+            i = order.index(best)
+            parts[i] += parts.pop(i + 1)
+            del order[i]
+            if i < len(order):
+                order[i] = rank((parts[i], parts[i + 1]), NO_MERGE)
+            if i:
+                order[i - 1] = rank((parts[i - 1], parts[i]), NO_MERGE)
+        return parts
+
+    def _merged_long(self, letters: str) -> list[str]:
+        """Keeps all pairs in a heap, so that long strings take little more than linear time."""
         parts: list[str | None] = list(letters)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         ranks, end = self.ranks, len(parts)
@@ -142,15 +163,17 @@ class Transducer:
         tokens = self.merged(letters) if len(letters) <= self.window else self.stream(
             letters[i : i + self.window] for i in range(0, len(letters), self.window)
         )
-        return np.fromiter(map(self.vocab.__getitem__, tokens), "<u4").tobytes()
+        return b"".join(map(self._id_bytes.__getitem__, tokens))
 
     def _piece_ids(self, piece: str) -> bytes:
-        parts = self._special.split(piece) if self._special else [piece]
-        return b"".join(
-            self.special[part].to_bytes(4, "little") if part in self.special
-            else b"".join(self._word[w] if len(w) < 100 else self._word_ids(w) for w in WORDS.findall(part))
-            for part in parts
-        )
+        if self._special and any(token in piece for token in self.special):
+            parts = self._special.split(piece)
+            return b"".join(self.special[p].to_bytes(4, "little") if p in self.special else self._plain_ids(p) for p in parts)
+        return self._plain_ids(piece)
+
+    def _plain_ids(self, piece: str) -> bytes:
+        # Very long words are not remembered.
+        return b"".join([self._word[w] if len(w) < 100 else self._word_ids(w) for w in WORDS.findall(piece)])
 
     def encode_bytes(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
