@@ -8,8 +8,8 @@ Two Structured Streaming queries:
    between micro-batches, so it would keep late readings that share a batch
    with newer ones; this stage applies the rule exactly, per reading, inside
    ``foreachBatch``: the running maximum within the batch comes from the
-   bucketed ordered scan, the maximum of earlier batches from a small log
-   kept next to the checkpoint. Accepted readings are written per batch id,
+   bucketed ordered scan, the maximum of earlier batches from a log of two
+   entries kept next to the checkpoint. Accepted readings are written per batch id,
    so a replayed batch overwrites its own output (exactly once).
 2. **Sessions** (:func:`session_outcomes`). The accepted readings are read as
    a file stream, watermarked on observed_at, grouped by
@@ -39,7 +39,8 @@ DEFAULT_GAP = "10 minutes"
 # Run id of the far-future reading that closes every open session at end of input.
 FLUSH_RUN_ID = -(2**63)
 FLUSH_BATCH_ID = 2**62
-_INGEST_BUCKET_S = 3600.0
+_INGEST_BUCKET_S = 1.0
+_LOG = T.StructType([T.StructField("max_observed_micros", T.LongType()), T.StructField("batch_id", T.LongType())])
 ACCEPTED = T.StructType([*POD_OBSERVATIONS.fields, T.StructField("batch_id", T.LongType())])
 
 
@@ -47,8 +48,8 @@ def _interval_micros(spark: SparkSession, interval: str) -> int:
     return spark.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL {interval}) AS m").first()["m"]
 
 
-def accept_on_time(batch: DataFrame, earlier_max, delay_micros: int) -> DataFrame:
-    """Readings of one batch that are not late, given the largest observed_at of earlier batches.
+def accept_on_time(batch: DataFrame, earlier_max: int | None, delay_micros: int) -> DataFrame:
+    """Readings of one batch that are not late, given the largest observed_at of earlier batches in microseconds.
 
     Readings with equal ingested_at do not count as earlier than each other.
     """
@@ -58,12 +59,22 @@ def accept_on_time(batch: DataFrame, earlier_max, delay_micros: int) -> DataFram
         F.col("_m"), "max", "before", "_before",
     )
     if earlier_max is not None:
-        scanned = scanned.withColumn("_before", F.greatest("_before", F.lit(earlier_max).cast("timestamp")))
+        scanned = scanned.withColumn("_before", F.greatest("_before", F.timestamp_micros(F.lit(earlier_max))))
     limits = scanned.select("ingested_at", "_before")
     late = F.unix_micros("observed_at") < F.unix_micros("_before") - F.lit(delay_micros)
     return batch.join(limits, "ingested_at").where(F.col("_before").isNull() | ~late).drop("_before")
 
 
+def _earlier_maximum(spark: SparkSession, log_uri: str, batch_id: int) -> int | None:
+    """Largest observed_at of all batches before ``batch_id``, in microseconds; only the first batch has none before it."""
+    if batch_id == 0:
+        return None
+    entry = read_table(spark, f"{log_uri}/{(batch_id - 1) % 2}", "parquet", _LOG).where(F.col("batch_id") == batch_id - 1).first()
+    if entry is None:
+        raise ValueError(f"{log_uri} holds no entry for batch {batch_id - 1}; without it late readings cannot be told")
+    return entry["max_observed_micros"]
+
+
 def start_lateness_filter(
     readings: DataFrame, accepted_uri: str, log_uri: str, checkpoint_uri: str, delay: str = DEFAULT_DELAY
 ) -> StreamingQuery:
@@ -72,11 +83,7 @@ def start_lateness_filter(
     delay_micros = _interval_micros(spark, delay)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        try:
-            log = read_table(spark, log_uri, "parquet").where(F.col("batch_id") < batch_id)
-            earlier_max = log.agg(F.max("max_observed_at")).first()[0]
-        except Exception:  # no earlier batch has been logged yet
-            earlier_max = None
+        earlier_max = _earlier_maximum(spark, log_uri, batch_id)
         # The batch is read four times (per-instant maxima twice, the join, the
         # batch maximum); keeping it for the batch's duration reads the source
         # files once. A micro-batch is bounded by the source's per-trigger limit,
@@ -89,8 +96,10 @@ def start_lateness_filter(
             write_table(
                 accepted, accepted_uri, "parquet", "overwrite", partition_by=["batch_id"], partitionOverwriteMode="dynamic"
             )
-            stats = batch.agg(F.max("observed_at").alias("max_observed_at")).withColumn("batch_id", F.lit(batch_id))
-            write_table(stats, f"{log_uri}/batch={batch_id}", "parquet", "overwrite")
+            largest = F.greatest(F.max(F.unix_micros("observed_at")), F.lit(earlier_max).cast("long"))
+            entry = batch.agg(largest.alias("max_observed_micros")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            # A replayed batch overwrites its own entry and finds its predecessor's beside it.
+            write_table(entry, f"{log_uri}/{batch_id % 2}", "parquet", "overwrite")
         finally:
             batch.unpersist()
 
