@@ -41,6 +41,10 @@ def activity_after_terminal(obs: DataFrame, bucket_s: float = READING_BUCKET_S)
     )
 
 
+# Tasks that share the crash readings of one run.
+CRASH_SHARES = 32
+
+
 def crash_loops_after_start(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
     """Started runs with CrashLoopBackOff readings after startup, which the outcome rules ignore."""
     def crashing(col: str) -> Column:
@@ -60,6 +64,8 @@ def crash_loops_after_start(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_T
     return (
         crashes.join(facts, "run_id")
         .where(_after("_at", "_id"))
+        # Dealt out anew, so that a skewed join may be split and a hot run is summed up in many tasks.
+        .repartition("run_id", F.pmod(F.hash("obs_id"), F.lit(CRASH_SHARES)))
         .groupBy("run_id")
         .agg(
             F.min("observed_at").alias("first_crash_at"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podtrail.functions.time import seconds_between
+from podtrail.operators.components import connected_components
 from podtrail.operators.deletions import DELETED, cleanup_status
 from podtrail.operators.ordered import running, time_bucket
 from podtrail.operators.reconcile import match_pods, plan_submissions
-from podtrail.workspace import checkpoint_root, materialized
+from podtrail.workspace import materialized
 from podtrail.schemas import ATTACH, CREATE, FAILURE_OUTCOMES, FINISHED_OUTCOMES, START_FATAL
 
 # Width of the time buckets for scanning an application's submissions and runs together.
@@ -100,30 +101,16 @@ def submission_outcomes(
 
 
 def ambiguity_clusters(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """Connected components of the request-pod match graph, labelled by their smallest request_id.
+    """Connected components of the request-pod match graph, labelled by their smallest request_id."""
 
-    Min-label propagation over the edge table until no label changes, which
-    gives exact reachability however long the paths are. Each round is two
-    joins and two aggregations on the edge list; its result is written as a
-    reliable checkpoint to cut lineage, and only the count of changed labels
-    (at most one row) reaches the driver.
-    """
-    checkpoint_root(requests.sparkSession)
-    edges = match_pods(requests, pods).select("request_id", F.col("run_id").alias("pod")).distinct().checkpoint()
-    labels = edges.select("request_id").distinct().withColumn("cluster", F.col("request_id")).checkpoint()
-    while True:
-        pod_label = edges.join(labels, "request_id").groupBy("pod").agg(F.min("cluster").alias("pc"))
-        new = edges.join(pod_label, "pod").groupBy("request_id").agg(F.min("pc").alias("cluster")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("cluster", "old"), "request_id")
-            .where(F.col("cluster") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    pod_label = edges.join(labels, "request_id").groupBy("pod").agg(F.min("cluster").alias("cluster"))
-    sizes_r = labels.groupBy("cluster").agg(F.count("*").alias("requests"))
-    sizes_p = pod_label.groupBy("cluster").agg(F.count("*").alias("pods"))
-    return labels.join(sizes_r, "cluster").join(sizes_p, "cluster").select("request_id", "cluster", "requests", "pods")
+    def node(kind: int, id: str) -> Column:
+        # Requests sort before pods, so the smallest node of a component is a request.
+        return F.struct(F.lit(kind).alias("kind"), F.col(id).alias("id"))
+
+    edges = match_pods(requests, pods).select(node(0, "request_id").alias("a"), node(1, "run_id").alias("b"))
+    members = connected_components(edges).select("node", F.col("component.id").alias("cluster"))
+    sizes = members.groupBy("cluster").agg(
+        F.count_if(F.col("node.kind") == 0).alias("requests"), F.count_if(F.col("node.kind") == 1).alias("pods")
+    )
+    asked = members.where("node.kind = 0").select(F.col("node.id").alias("request_id"), "cluster")
+    return asked.join(sizes, "cluster").select("request_id", "cluster", "requests", "pods")

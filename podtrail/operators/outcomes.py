@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podtrail.functions.statuses import exit_detail, exit_failed, fatal_detail
+from podtrail.functions.statuses import exit_detail, exit_failed, fatal_detail, has_fatal_waiting
 from podtrail.functions.time import micros_between, seconds_to_micros
 from podtrail.schemas import (
     DEFAULT_STARTUP_TIMEOUT_S,
@@ -32,9 +32,10 @@ from podtrail.schemas import (
 _FATAL = "_fatal_detail"
 
 
-def _with_fatal(obs: DataFrame) -> DataFrame:
+def _with_fatal(obs: DataFrame, with_detail: bool = True) -> DataFrame:
     # Computed once per reading; the detail text is only built for hits.
-    return obs.withColumn(_FATAL, fatal_detail())
+    fatal = has_fatal_waiting("container_statuses", "init_container_statuses")
+    return obs.withColumn(_FATAL, fatal_detail() if with_detail else F.when(fatal, F.lit("")))
 
 
 def _startup_code(timeout_s: float) -> Column:
@@ -63,27 +64,30 @@ def startup_candidate(timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> Column:
     return F.when(code.isNotNull(), decided)
 
 
-def completion_candidate() -> Column:
+def completion_candidate(with_detail: bool = True) -> Column:
     """A terminal reading as struct(observed_at, obs_id, phase, failed, detail); null otherwise."""
     decided = F.struct(
         F.col("observed_at"),
         F.col("obs_id"),
         F.col("phase"),
         exit_failed().alias("failed"),
-        exit_detail().alias("detail"),
+        (exit_detail() if with_detail else F.lit(None).cast("string")).alias("detail"),
     )
     return F.when(_is_terminal(), decided)
 
 
-def with_decisions(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, keep=("run_id",)) -> DataFrame:
+def with_decisions(
+    obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, keep=("run_id",), with_detail: bool = True
+) -> DataFrame:
     """Each reading reduced to the ``keep`` columns and its ``_start`` and ``_end`` candidates.
 
     The candidates are small structs built once per reading, before any
     shuffle, so the map-side aggregation sorts and spills only them and never
-    the container status arrays.
+    the container status arrays. Without ``with_detail`` they hold no failure
+    text either, which can be several KB a reading; the verdicts are the same.
     """
-    return _with_fatal(obs).select(
-        *keep, startup_candidate(timeout_s).alias("_start"), completion_candidate().alias("_end")
+    return _with_fatal(obs, with_detail).select(
+        *keep, startup_candidate(timeout_s).alias("_start"), completion_candidate(with_detail).alias("_end")
     )
 
 
@@ -219,7 +223,7 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
 
     Columns: run_id, namespace and name (the non-null values of the earliest
     reading having each), wait_started_at (least), first_seen, last_seen,
-    startup verdict and time, completion time, outcome, decided_at, detail.
+    startup verdict and time, completion time, outcome, decided_at.
     Catalyst prunes the aggregates a caller does not select.
     """
     start, end = F.col("_start"), F.col("_end")
@@ -234,6 +238,7 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
                 _earliest_non_null("namespace").alias("_namespace"),
                 _earliest_non_null("name").alias("_name"),
             ),
+            with_detail=False,
         )
         .groupBy("run_id")
         .agg(
@@ -257,6 +262,6 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
             start["obs_id"].alias("started_obs_id"),
             end["observed_at"].alias("completed_at"),
             end["obs_id"].alias("completed_obs_id"),
-            *outcome_columns(),
+            *outcome_columns()[:2],
         )
     )

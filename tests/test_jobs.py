@@ -181,3 +181,13 @@ def test_approx_distinct_applications_within_five_percent(spark, sf001):
     got = {r.day: r.apps for r in catalog.approx_distinct_applications(spark, sf001).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_partitioned_readings_keep_empty_and_missing_namespaces(spark, sf0001, tmp_path):
+    obs = load(spark, sf0001, "pod_observations").limit(3)
+    ids = [r.obs_id for r in obs.collect()]
+    named = obs.withColumn("namespace", F.when(F.col("obs_id") == ids[0], "").when(F.col("obs_id") == ids[1], None).otherwise("a b"))
+    named = spark.createDataFrame(named.collect(), named.schema)
+    jobs.write_partitioned_readings(named, str(tmp_path / "out"))
+    back = jobs.read_partitioned_readings(spark, str(tmp_path / "out"))
+    assert {(r.obs_id, r.namespace) for r in back.collect()} == {(r.obs_id, r.namespace) for r in named.collect()}
