@@ -30,10 +30,10 @@ MAX_REPEATED_PERCENT = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capital_words")
 # The rate that each rule limits.
 RULES = {
-    "symbols": "n_symbols / n_words",
-    "capitals": "n_capital_words / n_words",
-    "repeats": "n_repeat_words / n_words",
-    "copied_lines": "10 * n_dup_lines / n_words",
+    "symbols": "n_symbols / nullif(n_words, 0)",
+    "capitals": "n_capital_words / nullif(n_words, 0)",
+    "repeats": "n_repeat_words / nullif(n_words, 0)",
+    "copied_lines": "10 * n_dup_lines / nullif(n_words, 0)",
 }
 CUTOFFS = (2.0, 1.4, 1.0, 0.7, 0.5, 0.35, 0.25, 0.18, 0.12, 0.09, 0.06, 0.04, 0.03, 0.02, 0.01)
 MAX_FALSE_REJECTION = 0.05

@@ -47,21 +47,21 @@ class Voter:
         return F.when(rate > self.against, 1).when(rate < self.in_favour, 0).otherwise(-1)
 
 
-ODDITIES = ("n_symbols / n_words", "n_capital_words / n_words", "n_exclamations / n_words", "n_stutters / n_words")
+ODDITIES = ("n_symbols / nullif(n_words, 0)", "n_capital_words / nullif(n_words, 0)", "n_exclamations / nullif(n_words, 0)", "n_stutters / nullif(n_words, 0)")
 VOTERS = {
     "junk": (
         Voter(ODDITIES[0], 0.3),
-        Voter("n_symbols / word_chars", 0.1),
+        Voter("n_symbols / nullif(word_chars, 0)", 0.1),
         Voter(ODDITIES[1], 0.6),
         Voter(ODDITIES[2], 0.5),
         Voter(ODDITIES[3], 0.3),
-        Voter("IF(n_words < 100, NULL, 1 - n_distinct / n_words)", 0.9),
+        Voter("IF(n_words < 100, NULL, 1 - n_distinct / nullif(n_words, 0))", 0.9),
         Voter(f"greatest({', '.join(ODDITIES)})", 0.2, 0.1),
     ),
     "abuse": (
         Voter("n_insults", 0.5),
         Voter("n_insult_kinds", 1.5),
-        Voter("1000 * n_insults / n_words", 1.0),
+        Voter("1000 * n_insults / nullif(n_words, 0)", 1.0),
     ),
 }
 
@@ -86,18 +86,21 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tup
     """Expectation-maximisation over vote patterns (rows of 1, 0 or -1 for an abstention) and how often each occurs.
 
     Returns the log odds of the property before any vote and, by voter, what a
-    vote for and against adds to them. Pseudo-counts say that voters are right
-    more often than not, which tells the two classes apart.
+    vote for and against adds to them. Each voter starts out as right nine times
+    in ten, and that opinion keeps a fixed weight beside the votes cast, so that
+    the two classes cannot swap on tables of any size. Documents without a vote
+    tell nothing and are left out.
     """
     yes, no = patterns == 1, patterns == 0
-    right, weight = 8.0, 10.0
-    belief = (yes.sum(1) + 0.1) / (yes.sum(1) + no.sum(1) + 1.0)
-    belief = np.where(yes.any(1), np.maximum(belief, 0.6), belief)
+    cast = yes | no
+    counts = counts * cast.any(1)
+    weight = 10 + counts @ cast / 4
+    belief = np.where(yes.any(1), np.maximum(0.6, yes.mean(1)), 0.1)
     for _ in range(rounds):
         on, off = counts * belief, counts * (1 - belief)
         prior = (on.sum() + 1) / (counts.sum() + 2)
-        hit = (on @ yes + right) / (on @ (yes | no) + weight)
-        slip = (off @ yes + weight - right) / (off @ (yes | no) + weight)
+        hit = (on @ yes + 0.9 * weight) / (on @ cast + weight)
+        slip = (off @ yes + 0.1 * weight) / (off @ cast + weight)
         gains = np.stack([np.log((1 - hit) / (1 - slip)), np.log(hit / slip)])
         # A voter that is wrong more often than right says nothing.
         gains = np.stack([np.minimum(gains[0], 0), np.maximum(gains[1], 0)])
