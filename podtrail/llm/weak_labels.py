@@ -29,7 +29,9 @@ from podtrail.workspace import materialized
 
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 SAMPLE_ROWS = 20_000
-FEATURES = 1 << 18
+FEATURES = 1 << 16
+# Partial gradients that each training step adds up; the sample is small, so few tasks do.
+GRADIENT_PARTS = 4
 _INSULT = re.compile(rf"\b(?:{'|'.join(INSULTS)})\b")
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_capital_words", "n_distinct", "n_stutters", "n_insults", "n_insult_kinds")
 
@@ -157,7 +159,7 @@ def scored(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     if sample.select("label").distinct().count() < 2:
         return docs.withColumn("rejection", F.struct(F.lit(0.0).alias("probability"), F.lit(False).alias("rejected")))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
-    model = LogisticRegression(weightCol="weight", regParam=0.0005, elasticNetParam=1.0, maxIter=60, standardization=False).fit(hashing.transform(sample))
+    model = LogisticRegression(weightCol="weight", regParam=0.0005, elasticNetParam=1.0, maxIter=60, standardization=False).fit(hashing.transform(sample.coalesce(GRADIENT_PARTS)))
     whole = F.struct(*(docs[c] for c in docs.columns))
     judged = model.transform(hashing.transform(voted(docs, whole).select("row", _features(F.col("text"), names).alias("words"))))
     p = vector_to_array("probability")[1]
