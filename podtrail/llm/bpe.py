@@ -22,9 +22,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level tokenizers cut text before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# From here on, letters and digits depend on the version of Unicode, so the tokenizers library itself cuts.
+VERSIONED = "\u0558"
+LIBRARY_WORDS = ByteLevel(add_prefix_space=False)
 # A space between two characters that are no white space always starts a word.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r" \s"), re.compile(r"[^\S ] ")
@@ -68,6 +72,13 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     return max(reach.values(), default=0)
 
 
+def word_list(text: str) -> list[str]:
+    """The words of a text, which no merge crosses."""
+    if max(text, default="") < VERSIONED:
+        return WORDS.findall(text)
+    return [text[start:end] for _, (start, end) in LIBRARY_WORDS.pre_tokenize_str(text)]
+
+
 class _Remembered(dict):
     """Values computed on first use and kept until full; common words come early, so they stay known."""
 
@@ -173,7 +184,7 @@ class Transducer:
 
     def _plain_ids(self, piece: str) -> bytes:
         # Very long words are not remembered.
-        return b"".join([self._word[w] if len(w) < 100 else self._word_ids(w) for w in WORDS.findall(piece)])
+        return b"".join([self._word[w] if len(w) < 100 else self._word_ids(w) for w in word_list(piece)])
 
     def encode_bytes(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""

@@ -19,20 +19,45 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podtrail.llm.bpe import load
+from podtrail.llm.bpe import WORDS, load
 
 NO_ID = np.iinfo(np.int64).min
 TOKENS_AT_ONCE = 1 << 22
 
 
+@lru_cache(maxsize=2)
+def whole_text_encoder(tokenizer: str) -> tiktoken.Encoding:
+    """A compiled encoder for a byte-level BPE file in the JSON format of the tokenizers library.
+
+    It merges by token id, so ids must grow with the rank of their merges;
+    for other files a ValueError is raised.
+    """
+    coder = load(tokenizer)
+    merged = [coder.vocab[a + b] for a, b in coder.ranks]
+    if any(a >= b for a, b in zip(merged, merged[1:])):
+        raise ValueError(f"the token ids of {tokenizer} do not follow its merges")
+    ranks = {coder.token_bytes[i]: i for token, i in coder.vocab.items() if token not in coder.special}
+    return tiktoken.Encoding("from file", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=coder.special)
+
+
+def text_ids(text: str, tokenizer: str) -> np.ndarray:
+    """The ids of a whole text; the streaming transducer takes texts whose runs of white space are too long for the compiled encoder's stack."""
+    try:
+        return whole_text_encoder(tokenizer).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return load(tokenizer).encode(text)
+
+
 def _opened(folder: str) -> tuple[pafs.FileSystem, str]:
     """The file system and path of a folder; local files are memory-mapped when read."""
     system, path = pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
@@ -47,16 +72,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, part, attempt = load(tokenizer), TaskContext.get().partitionId(), uuid.uuid4().hex
-        width = "<u2" if max(end_id, len(transducer.token_bytes) - 1) < 1 << 16 else "<u4"
+        part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
+        width = "<u2" if max(end_id, whole_text_encoder(tokenizer).max_token_value) < 1 << 16 else "<u4"
         system, path = _opened(folder)
         system.create_dir(path, recursive=True)
         names = [f"{kind}-{part:06d}-{attempt}.bin" for kind in ("tokens", "documents")]
-        end, n_docs, n_tokens = end_id.to_bytes(4, "little"), 0, 0
+        n_docs = n_tokens = 0
         with system.open_output_stream(f"{path}/{names[0]}") as tokens, system.open_output_stream(f"{path}/{names[1]}") as index:
             for batch in batches:
                 for key, value in zip(*batch.columns):
-                    ids = np.frombuffer(transducer.encode_bytes(value.as_py() or "") + end, "<u4")
+                    ids = np.append(text_ids(value.as_py() or "", tokenizer), end_id)
                     tokens.write(ids.astype(width).tobytes())
                     index.write(np.array([key.as_py() if key.is_valid else NO_ID, n_tokens], "<i8").tobytes())
                     n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)

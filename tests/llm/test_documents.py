@@ -55,14 +55,19 @@ def test_streamed_tokens_equal_whole_merging():
 
 def test_tokens_equal_the_tokenizers_library(tokenizer):
     coder, library, rng = bpe.load(tokenizer), Tokenizer.from_file(tokenizer), random.Random(1)
-    parts = ["the ", "  ", "\n\n", "don't", "<|endoftext|>", "é½²", "中文", "123", " \t x", "-----", "\x1c", "\x85", *WORDS[:20]]
+    parts = ["the ", "  ", "\n\n", "don't", "<|endoftext|>", "é½²", "中文", "123", " \t x", "-----", "\x1c", "\x85", "a\u0558", "\U0003fc3f1", *WORDS[:20]]
     for text in ["", "a" * 3000, *("".join(rng.choices(parts, k=rng.randrange(1, 60))) for _ in range(300))]:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert coder.encode(text).tolist() == ids
+        assert coder.encode(text).tolist() == token_files.text_ids(text, tokenizer).tolist() == ids
         assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
     assert coder.decode(coder.encode("\U0001f9ff").tolist()[:1]) == "�"
 
 
+def test_white_space_runs_of_any_length_have_ids(tokenizer):
+    text = "a" + " " * 3_000_000 + "b"
+    assert bpe.load(tokenizer).decode(token_files.text_ids(text, tokenizer)) == text
+
+
 def test_round_trip_and_token_files(spark, tokenizer, tmp_path):
     docs = frame(spark, ODD)
     back = docs.select("text", bpe.token_ids(F.col("text"), tokenizer).alias("ids")).select("text", bpe.token_text(F.col("ids"), tokenizer).alias("t"))
