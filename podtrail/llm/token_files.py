@@ -122,4 +122,5 @@ def read_token_files(spark: SparkSession, folder: str, id: str = "doc_id") -> Da
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = spark.read.parquet(f"{folder.rstrip('/')}/partitions").withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return parts.repartition("part").mapInArrow(read, f"`{id}` long, start long, n_tokens long, ids binary")
+    # A given number of tasks, because adaptive execution would join these few small rows, and with them all files, into one.
+    return parts.repartitionByRange(max(1, parts.count()), "part").mapInArrow(read, f"`{id}` long, start long, n_tokens long, ids binary")
