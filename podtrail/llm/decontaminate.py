@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ MIN_COSINE = 0.5
 MIN_COMMON = 0.7
 ANSWER_WORDS = 6
 MIN_ANSWER = 0.5
+# Text whose windows are held as vectors at one time, beside the last document's rest.
+PORTION_BYTES = 1 << 20
+REMEMBERED_WORDS = 200_000
 _EDGES = string.punctuation + "“”«»„’‘…–—"
 
 
@@ -40,11 +44,18 @@ class _Numbers(dict):
 
     def __missing__(self, word: str) -> int:
         found = self.terms.get(word.strip(_EDGES), self.other)
-        if len(self) < 1_000_000:
+        if len(self) < REMEMBERED_WORDS:
             self[word] = found
         return found
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch (id, text) in order, cut between documents about every PORTION_BYTES of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PORTION_BYTES)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(lo, hi - lo) for lo, hi in zip(cuts, cuts[1:]) if hi > lo)
+
+
 def words(text: str) -> list[str]:
     """Words in lower case without punctuation around them."""
     return [w for w in (w.strip(_EDGES) for w in text.lower().split()) if w]
@@ -152,7 +163,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers(terms, other)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole)):
             ids = [np.fromiter(map(numbers.__getitem__, (t.as_py() or "").lower().split()), np.int32) for t in batch.column(1)]
             found = _matches(ids)
             yield pa.RecordBatch.from_arrays(

@@ -7,6 +7,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -224,3 +225,11 @@ def test_conversations_from_quotes(spark):
     assert len(got) == len(rows)
     assert by_turn[1, 0] == (None, 0, 0, said[0]) and by_turn[1, 1] == (0, 0, 1, said[1]) and by_turn[1, 2] == (1, 0, 2, said[2])
     assert by_turn[1, 3] == (None, 3, 0, said[3]) and by_turn[2, 1] == (None, 1, 0, "Unknown here.") and by_turn[None, 0][3] == ""
+
+
+def test_portions_hold_every_document_once():
+    texts = ["", None, "a" * (3 << 20), "b", *["c" * 400_000] * 9, None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    parts = list(decontaminate.portions(batch))
+    assert [row["text"] for part in parts for row in part.to_pylist()] == texts and len(parts) > 3
+    assert not list(decontaminate.portions(batch.slice(0, 0)))
