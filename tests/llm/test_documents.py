@@ -185,6 +185,21 @@ def test_weak_labels(spark):
     assert weak_labels.scored(frame(spark, []), labels).count() == 0
 
 
+def test_abuse_by_stems_of_another_language(spark):
+    texts = [prose(k) + "".join(f" grumpf{WORDS[k * 3 + i]}" for i in range(3 if k % 4 == 0 else k % 2)) for k in range(120)]
+    docs = frame(spark, texts).withColumn("lang", F.lit("de"))
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(80)], "doc_id long, quality int, toxic int")
+    rejected = {r.doc_id for r in weak_labels.scored(docs, labels).where("rejection.rejected").collect()}
+    assert rejected == set(range(0, 120, 4))
+
+
+def test_votes_decide_without_labels_of_two_classes(spark):
+    texts = [prose(k) for k in range(20)] + [" ".join(w.upper() + "!!" for w in prose(k).split()) for k in range(5)]
+    for labels in ([], [(1, 1, 0), (2, 1, 0)]):
+        scored = weak_labels.scored(frame(spark, texts), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+        assert {r.doc_id for r in scored.where("rejection.rejected").collect()} == set(range(20, 25))
+
+
 def test_article_by_markup_and_by_wrapper(spark):
     plain = "<div class=top>My site</div><div class=box><p>%s &amp; <b>bo</b>ld<p>%s<!-- no --></div><div>All rights</div>"
     marked = "<nav>menu</nav><article><h1>T</h1><p>%s<div class='user-comments'><p>me too</div></article><script>x='</p>'</script><footer>f"
