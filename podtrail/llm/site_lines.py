@@ -9,7 +9,6 @@ from podtrail.workspace import fresh_location
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
-MAX_LOSS = 0.5
 
 
 def _line_hashes(text: Column) -> Column:
@@ -21,10 +20,13 @@ def repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", ma
     """(site, lines): hashes of each host's lines found on more than ``max_ratio`` of its pages and ``min_pages`` at least.
 
     A host has at most (mean lines of a page) / ``max_ratio`` such lines,
-    whatever its size. Lines are counted once a page, before the shuffle.
+    whatever its size. Pages with equal texts count as one, so that copies of a
+    page do not make its own lines frequent; only hashes of lines are shuffled.
     """
-    pages = docs.groupBy(F.col(host).alias("site")).agg(F.count("*").alias("pages"))
-    lines = docs.select(F.col(host).alias("site"), F.explode(F.array_distinct(_line_hashes(F.col(text)))).alias("line"))
+    texts = docs.select(F.col(host).alias("site"), F.xxhash64(text).alias("digest"), F.array_distinct(_line_hashes(F.col(text))).alias("lines"))
+    texts = texts.groupBy("site", "digest").agg(F.first("lines").alias("lines"))
+    pages = texts.groupBy("site").agg(F.count("*").alias("pages"))
+    lines = texts.select("site", F.explode("lines").alias("line"))
     counts = lines.where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("site", "line").agg(F.count("*").alias("found"))
     frequent = counts.where(F.col("found") >= min_pages).alias("l").join(pages.alias("p"), F.expr("l.site <=> p.site"))
     frequent = frequent.where(F.col("found") > max_ratio * F.col("pages"))
@@ -32,13 +34,11 @@ def repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", ma
 
 
 def without_repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO,
-                           min_pages: int = MIN_PAGES, max_loss: float = MAX_LOSS) -> DataFrame:
+                           min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` without the lines that exceed ``max_ratio`` of their host's pages; every row stays.
 
-    A text that would lose more than ``max_loss`` of its characters is a copy
-    of other pages and not a page with a frame around it: it stays whole, for
-    near-duplicate removal to judge. White space around a line is ignored when
-    lines are compared; blank lines stay. Rows without a host form one host.
+    A page that holds nothing else becomes empty. White space around a line is
+    ignored when lines are compared; blank lines stay. Rows without a host form one host.
     Null texts stay null and empty ones empty; other columns are unchanged.
     """
     location = fresh_location(docs.sparkSession, "repeated-lines")
@@ -48,7 +48,6 @@ def without_repeated_lines(docs: DataFrame, host: str = "source", text: str = "t
     whole = docs[text]
     body = F.array_join(
         F.filter(F.split(whole, "\n"), lambda line: ~F.array_contains(sites["lines"], F.xxhash64(F.trim(line)))), "\n")
-    enough = F.length(body) >= (1 - max_loss) * F.length(whole)
-    cleaned = F.when(sites["lines"].isNotNull() & enough, body).otherwise(whole)
+    cleaned = F.when(sites["lines"].isNotNull(), body).otherwise(whole)
     joined = docs.join(sites, docs[host].eqNullSafe(sites["site"]), "left")
     return joined.select(*(cleaned.alias(c) if c == text else docs[c] for c in docs.columns))

@@ -125,10 +125,17 @@ def test_site_lines(spark):
     docs = frame(spark, [f"{menu}\n{prose(k)}\n\n{prose(k + 500)}" for k in range(12)] + [menu, None, "", f"{menu}\n{menu}"])
     got = {r.doc_id: r.text for r in site_lines.without_repeated_lines(docs, max_ratio=0.3).collect()}
     assert all(got[k] == f"{prose(k)}\n\n{prose(k + 500)}" for k in range(12))
-    assert (got[12], got[13], got[14], got[15]) == (menu, None, "", f"{menu}\n{menu}")
+    assert (got[12], got[13], got[14], got[15]) == ("", None, "", "")
     assert site_lines.without_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_short_pages_lose_site_lines_and_copies_stay(spark):
+    notice = "All rights reserved. " * 20
+    rows = [(k, "a", f"{WORDS[k]}\n{notice}") for k in range(20)] + [(k, "a", prose(900)) for k in range(20, 40)]
+    got = {r.doc_id: r.text for r in site_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert all(got[k] == (WORDS[k] if k < 20 else prose(900)) for k in range(40))
+
+
 def test_leaks_copied_and_paraphrased(spark):
     items = [prose(1000 + k, 20 + k) for k in range(40)]
     rng = random.Random(4)
