@@ -29,7 +29,7 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_without_site_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Documents without the lines that their source repeats on over one page in a hundred."""
+    """Documents without the lines that their source repeats on over one page in a hundred, long ones on fewer."""
     return site_lines.without_repeated_lines(table(spark, base, "documents")).select("doc_id", "source", "text")
 
 

@@ -9,33 +9,36 @@ from podtrail.workspace import fresh_location
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
+# Longer lines hardly recur by chance: the ratio they need falls in proportion to their length.
+SHORT_CHARS = 60
 
 
-def _line_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+def _lines(text: Column) -> Column:
+    """Hash and length of each line."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(F.xxhash64(F.trim(line)).alias("line"), F.length(F.trim(line)).alias("chars")))
 
 
 def repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO,
                    min_pages: int = MIN_PAGES) -> DataFrame:
     """(site, lines): hashes of each host's lines found on more than ``max_ratio`` of its pages and ``min_pages`` at least.
 
-    A host has at most (mean lines of a page) / ``max_ratio`` such lines,
-    whatever its size. Pages with equal texts count as one, so that copies of a
+    A line of n times SHORT_CHARS needs an n-th of that ratio. The number of such lines
+    is bounded by the mean length of a host's pages, whatever its size. Pages with equal texts count as one, so that copies of a
     page do not make its own lines frequent; only hashes of lines are shuffled.
     """
-    texts = docs.select(F.col(host).alias("site"), F.xxhash64(text).alias("digest"), F.array_distinct(_line_hashes(F.col(text))).alias("lines"))
+    texts = docs.select(F.col(host).alias("site"), F.xxhash64(text).alias("digest"), F.array_distinct(_lines(F.col(text))).alias("lines"))
     texts = texts.groupBy("site", "digest").agg(F.first("lines").alias("lines"))
     pages = texts.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = texts.select("site", F.explode("lines").alias("line"))
-    counts = lines.where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("site", "line").agg(F.count("*").alias("found"))
+    lines = texts.select("site", F.inline("lines"))
+    counts = lines.where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("site", "line").agg(F.count("*").alias("found"), F.max("chars").alias("chars"))
     frequent = counts.where(F.col("found") >= min_pages).alias("l").join(pages.alias("p"), F.expr("l.site <=> p.site"))
-    frequent = frequent.where(F.col("found") > max_ratio * F.col("pages"))
+    frequent = frequent.where(F.col("found") > max_ratio * F.col("pages") * F.least(F.lit(1.0), SHORT_CHARS / F.col("chars")))
     return frequent.groupBy("l.site").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO,
                            min_pages: int = MIN_PAGES) -> DataFrame:
-    """``docs`` without the lines that exceed ``max_ratio`` of their host's pages; every row stays.
+    """``docs`` without the lines that :func:`repeated_lines` finds on their host; every row stays.
 
     A page that holds nothing else becomes empty. White space around a line is
     ignored when lines are compared; blank lines stay. Rows without a host form one host.

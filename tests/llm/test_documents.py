@@ -136,6 +136,12 @@ def test_short_pages_lose_site_lines_and_copies_stay(spark):
     assert all(got[k] == (WORDS[k] if k < 20 else prose(900)) for k in range(40))
 
 
+def test_long_lines_need_fewer_pages(spark):
+    rows = [(k, "a", prose(k, 9) + ("\n" + prose(901, 60) + "\nShort" if k < 4 else "")) for k in range(500)]
+    got = {r.doc_id: r.text for r in site_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert all(got[k] == prose(k, 9) + ("\nShort" if k < 4 else "") for k in range(500))
+
+
 def test_leaks_copied_and_paraphrased(spark):
     items = [prose(1000 + k, 20 + k) for k in range(40)]
     rng = random.Random(4)
