@@ -7,11 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podtrail.llm import bpe, decontaminate, personal_data, quality_rules, simhash, site_lines, token_files, weak_labels, wrappers
+from podtrail.llm import (
+    bpe,
+    decontaminate,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash,
+    site_lines,
+    source_divergence,
+    target_sampling,
+    token_files,
+    weak_labels,
+    wrappers,
+)
 from podtrail.sources.tables import read_table, table_path
 from podtrail.workspace import fresh_location
 
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 1
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -83,3 +97,20 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 
     counts = [F.expr(f"bigint(size(filter(exact, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(written("exact"), 256).alias("base_sha256"), written("all").alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the quarter of the documents drawn by that."""
+    return target_sampling.ranked(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def source_vocabulary_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one off."""
+    return source_divergence.audit(table(spark, base, "documents"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with checksums of its token ids."""
+    pieces = packing.pieces(table(spark, base, "documents"), tokenizer_path(), END_OF_PACKED_DOCUMENT)
+    placed = packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
