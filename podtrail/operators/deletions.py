@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podtrail.operators.ordered import running, time_bucket
-from podtrail.operators.readings import READING_BUCKET_S
+from podtrail.operators.readings import READING_BUCKET_S, latest_reading
 from podtrail.functions.time import MICROS_PER_SECOND, micros_between, utc_date
 from podtrail.schemas import DELETED_STATUS_CODES, FINISHED_OUTCOMES
 
@@ -79,30 +78,6 @@ def cleanup_status(outcomes: DataFrame, deletions: DataFrame) -> DataFrame:
 
 
 def state_at_deletion(deletions: DataFrame, obs: DataFrame, bucket_s: float = READING_BUCKET_S) -> DataFrame:
-    """Per cleanup call with a run: the run's last reading taken at or before the call, and its phase.
-
-    An as-of join written as one ordered scan: calls and readings of a run
-    are merged in time order (readings first at equal times) and each call
-    takes the latest reading before it, with the bucketed scan keeping a
-    long run from landing in one task.
-    """
-    # Re-delivered copies of a reading carry the same struct, so the running
-    # maximum is the same with them: no de-duplication shuffle is needed.
-    readings = obs.where(F.col("run_id").isNotNull()).select(
-        "run_id", F.col("observed_at").alias("t"), F.lit(0).alias("kind"), F.col("obs_id").alias("id"),
-        F.struct("observed_at", "obs_id", "phase").alias("_r"),
-    )
-    calls = deletions.where(F.col("run_id").isNotNull()).select(
-        "run_id", F.col("requested_at").alias("t"), F.lit(1).alias("kind"), F.col("call_id").alias("id"),
-        F.lit(None).cast(readings.schema["_r"].dataType).alias("_r"),
-    )
-    merged = running(
-        readings.unionByName(calls), ["run_id"], [F.col("t"), F.col("kind"), F.col("id")],
-        time_bucket("t", bucket_s), F.col("_r"), "max", "upto", "_last",
-    )
-    return merged.where(F.col("kind") == 1).select(
-        F.col("id").alias("call_id"),
-        "run_id",
-        F.col("_last")["phase"].alias("phase_at_call"),
-        F.col("_last")["observed_at"].alias("observed_at"),
-    )
+    """Per cleanup call with a run: the run's last reading taken at or before the call, and its phase."""
+    found = latest_reading(deletions, obs, "call_id", "requested_at", bucket_s)
+    return found.select("call_id", "run_id", F.col("phase").alias("phase_at_call"), "observed_at")

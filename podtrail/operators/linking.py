@@ -9,7 +9,7 @@ from podtrail.functions.time import seconds_between
 from podtrail.operators.components import connected_components
 from podtrail.operators.deletions import DELETED, cleanup_status
 from podtrail.operators.ordered import running, time_bucket
-from podtrail.operators.reconcile import match_pods, plan_submissions
+from podtrail.operators.reconcile import plan_submissions, pods_of_label_sets, with_label_set
 from podtrail.workspace import materialized
 from podtrail.schemas import ATTACH, CREATE, FAILURE_OUTCOMES, FINISHED_OUTCOMES, START_FATAL
 
@@ -101,16 +101,22 @@ def submission_outcomes(
 
 
 def ambiguity_clusters(requests: DataFrame, pods: DataFrame) -> DataFrame:
-    """Connected components of the request-pod match graph, labelled by their smallest request_id."""
+    """Connected components of the request-pod match graph, labelled by their smallest request_id.
+
+    Requests with equal labels match the same pods, so each label set is one
+    node, named by its smallest request, and the graph has no request-pod pairs.
+    """
 
     def node(kind: int, id: str) -> Column:
         # Requests sort before pods, so the smallest node of a component is a request.
         return F.struct(F.lit(kind).alias("kind"), F.col(id).alias("id"))
 
-    edges = match_pods(requests, pods).select(node(0, "request_id").alias("a"), node(1, "run_id").alias("b"))
+    req = materialized(with_label_set(requests).select("request_id", "namespace", "fingerprint", "labels", "label_set"))
+    sets = req.groupBy("label_set").agg(F.min("request_id").alias("first_request"), F.count("*").alias("asked"))
+    edges = pods_of_label_sets(req, pods).join(sets, "label_set").select(node(0, "first_request").alias("a"), node(1, "run_id").alias("b"))
     members = connected_components(edges).select("node", F.col("component.id").alias("cluster"))
-    sizes = members.groupBy("cluster").agg(
-        F.count_if(F.col("node.kind") == 0).alias("requests"), F.count_if(F.col("node.kind") == 1).alias("pods")
-    )
-    asked = members.where("node.kind = 0").select(F.col("node.id").alias("request_id"), "cluster")
-    return asked.join(sizes, "cluster").select("request_id", "cluster", "requests", "pods")
+    asked = members.where("node.kind = 0").join(sets, F.col("node.id") == F.col("first_request")).select("label_set", "cluster", "asked")
+    found = members.where("node.kind = 1").groupBy("cluster").agg(F.count("*").alias("pods"))
+    sizes = asked.groupBy("cluster").agg(F.sum("asked").alias("requests")).join(found, "cluster")
+    clusters = asked.select("label_set", "cluster").join(sizes, "cluster")
+    return req.select("request_id", "label_set").join(clusters, "label_set").select("request_id", "cluster", "requests", "pods")

@@ -12,7 +12,7 @@ the bucket column never decreases along the order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,6 +115,27 @@ def running(
     )
 
 
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column, values: Mapping[str, Column]
+) -> DataFrame:
+    """Adds a column per entry of ``values``: its sum over the rows of the same keys, from the first up to the row itself.
+
+    One bucketed pass for all of them, under the conditions of :func:`running`. ``df`` is read twice.
+    """
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    raw = df.withColumns({"_group": group, "_bucket": bucket, **{f"_{name}": value for name, value in values.items()}})
+    rows = Window.partitionBy("_group", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_c_group").orderBy("_c_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    local = raw.repartition("_group", "_bucket").withColumns({f"_l_{name}": F.sum(f"_{name}").over(rows) for name in values})
+    carry = raw.groupBy(F.col("_group").alias("_c_group"), F.col("_bucket").alias("_c_bucket")).agg(
+        *[F.sum(f"_{name}").alias(f"_c_{name}") for name in values]
+    )
+    carry = carry.withColumns({f"_c_{name}": F.sum(f"_c_{name}").over(earlier) for name in values})
+    joined = local.join(carry, (F.col("_group") == F.col("_c_group")) & (F.col("_bucket") == F.col("_c_bucket")), "left")
+    sums = {name: _combine("sum", F.col(f"_c_{name}"), F.col(f"_l_{name}")) for name in values}
+    return joined.select(*df.columns, *[total.alias(name) for name, total in sums.items()])
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podtrail.functions.statuses import waiting_reasons
 from podtrail.functions.time import seconds_between, utc_date
-from podtrail.operators.ordered import previous_row, time_bucket
+from podtrail.operators.ordered import previous_row, running, time_bucket
 from podtrail.schemas import FATAL_WAITING_REASONS, KNOWN_PHASES, PENDING
 
 # Width of the time buckets a run's readings are cut into for ordered scans.
@@ -28,6 +28,31 @@ def with_previous_reading(obs: DataFrame, *carry: str, bucket_s: float = READING
     )
 
 
+def latest_reading(points: DataFrame, obs: DataFrame, id: str, at: str, bucket_s: float = READING_BUCKET_S) -> DataFrame:
+    """(id, run_id, observed_at, phase): the run's last reading taken at or before each point, nulls where it has none.
+
+    ``points`` has run_id, a unique id and a time. An as-of join written as
+    one ordered scan: points and readings of a run are merged in time order
+    (readings first at equal times) and each point takes the latest reading
+    before it, with the bucketed scan keeping a long run from landing in one task.
+    """
+    # Re-delivered copies of a reading carry the same struct, so the running
+    # maximum is the same with them: no de-duplication shuffle is needed.
+    readings = obs.where(F.col("run_id").isNotNull()).select(
+        "run_id", F.col("observed_at").alias("t"), F.lit(0).alias("kind"), F.col("obs_id").alias("id"),
+        F.struct("observed_at", "obs_id", "phase").alias("_r"),
+    )
+    asked = points.where(F.col("run_id").isNotNull()).select(
+        "run_id", F.col(at).alias("t"), F.lit(1).alias("kind"), F.col(id).alias("id"),
+        F.lit(None).cast(readings.schema["_r"].dataType).alias("_r"),
+    )
+    merged = running(
+        readings.unionByName(asked), ["run_id"], [F.col("t"), F.col("kind"), F.col("id")],
+        time_bucket("t", bucket_s), F.col("_r"), "max", "upto", "_last",
+    )
+    return merged.where(F.col("kind") == 1).select(F.col("id").alias(id), "run_id", "_last.observed_at", "_last.phase")
+
+
 def phase_transitions(obs: DataFrame) -> DataFrame:
     """Counts of consecutive reading pairs per run whose phases differ (null is a phase of its own)."""
     pairs = with_previous_reading(obs, "phase").where(F.col("prev").isNotNull())

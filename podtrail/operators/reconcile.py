@@ -1,4 +1,9 @@
-"""Submissions against the pods that exist: matches, the create/attach decision, leftovers."""
+"""Submissions against the pods that exist: matches, the create/attach decision, leftovers.
+
+Many submissions ask for the same labels. Where only counts or decisions are
+wanted, pods are matched with the distinct label sets instead of the single
+submissions, so the pairs in between do not multiply.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,14 @@ from podtrail.operators.labels import with_fingerprint
 from podtrail.schemas import AMBIGUOUS, ATTACH, CREATE, FINISHED_OUTCOMES, POD_ID_LABEL
 
 
-def _pod_side(pods: DataFrame) -> DataFrame:
+def _pod_side(pods: DataFrame, *keep: str) -> DataFrame:
     return pods.select(
         F.col("namespace").alias("_pod_namespace"),
         F.try_element_at(F.col("labels"), F.lit(POD_ID_LABEL)).alias("_pod_fingerprint"),
         F.col("labels").alias("_pod_labels"),
         F.col("run_id").alias("_pod_run_id"),
         F.col("name").alias("_pod_name"),
+        *[F.col(c).alias(f"_pod_{c}") for c in keep],
     )
 
 
@@ -38,6 +44,30 @@ def _requests_with_fingerprint(requests: DataFrame) -> DataFrame:
     return requests if "fingerprint" in requests.columns else with_fingerprint(requests)
 
 
+def with_label_set(requests: DataFrame) -> DataFrame:
+    """Adds ``label_set``, a digest that requests share exactly if namespace and all labels are equal."""
+    sorted_labels = F.array_sort(F.map_entries("labels"))
+    digest = F.sha2(F.to_json(F.struct(F.col("namespace"), sorted_labels.alias("labels"))), 256)
+    return _requests_with_fingerprint(requests).withColumn("label_set", digest)
+
+
+def pods_of_label_sets(requests: DataFrame, pods: DataFrame, *keep: str) -> DataFrame:
+    """(label_set, run_id, name, and the ``keep`` columns of the pod) for every pod that fits a label set.
+
+    ``requests`` comes from :func:`with_label_set`. The fingerprint is a digest of the labels, so a
+    pod fits one set, or the few that collide.
+    """
+    sets = requests.select("label_set", "namespace", "fingerprint", "labels").dropDuplicates(["label_set"])
+    return sets.join(_pod_side(pods, *keep), _match_condition(), "inner").select(
+        "label_set", F.col("_pod_run_id").alias("run_id"), F.col("_pod_name").alias("name"), *[F.col(f"_pod_{c}").alias(c) for c in keep]
+    )
+
+
+def submission_action(n_matches: Column) -> Column:
+    """CREATE without a matching pod, ATTACH with one, AMBIGUOUS with more."""
+    return F.when(n_matches == 0, F.lit(CREATE)).when(n_matches == 1, F.lit(ATTACH)).otherwise(F.lit(AMBIGUOUS))
+
+
 def match_pods(requests: DataFrame, pods: DataFrame) -> DataFrame:
     """(request_id, run_id, name) for every pod in the request's namespace carrying all its labels.
 
@@ -53,34 +83,22 @@ def match_pods(requests: DataFrame, pods: DataFrame) -> DataFrame:
 def plan_submissions(requests: DataFrame, pods: DataFrame) -> DataFrame:
     """Per request: n_matches, action CREATE (0), ATTACH (1) or AMBIGUOUS (more), and pod_name for ATTACH.
 
-    Each request is judged alone against the same pod snapshot. One left
-    join and one aggregation keyed by request.
+    Each request is judged alone against the same pod snapshot. Pods are
+    counted once per distinct label set, and each request takes the count of its own.
     """
-    req = _requests_with_fingerprint(requests)
+    req = with_label_set(requests)
     keep = [c for c in ("fingerprint", "selector") if c in req.columns]
-    joined = req.select("request_id", "namespace", "labels", *keep).join(
-        _pod_side(pods), _match_condition(), "left"
+    found = pods_of_label_sets(req, pods).groupBy("label_set").agg(
+        F.count("*").alias("_n"), F.min("name").alias("_name"), F.min("run_id").alias("_run_id")
     )
-    n = F.count("_pod_run_id")
-    agg = joined.groupBy("request_id").agg(
-        *[F.first(c).alias(c) for c in keep],
-        n.alias("n_matches"),
-        F.min("_pod_name").alias("_name"),
-        F.min("_pod_run_id").alias("_run_id"),
-    )
-    action = (
-        F.when(F.col("n_matches") == 0, F.lit(CREATE))
-        .when(F.col("n_matches") == 1, F.lit(ATTACH))
-        .otherwise(F.lit(AMBIGUOUS))
-    )
-    is_attach = F.col("n_matches") == 1
-    return agg.select(
+    n = F.coalesce("_n", F.lit(0).cast("long"))
+    return req.select("request_id", *keep, "label_set").join(found, "label_set", "left").select(
         "request_id",
         *keep,
-        "n_matches",
-        action.alias("action"),
-        F.when(is_attach, F.col("_name")).alias("pod_name"),
-        F.when(is_attach, F.col("_run_id")).alias("attached_run_id"),
+        n.alias("n_matches"),
+        submission_action(n).alias("action"),
+        F.when(n == 1, F.col("_name")).alias("pod_name"),
+        F.when(n == 1, F.col("_run_id")).alias("attached_run_id"),
     )
 
 

@@ -1,7 +1,7 @@
 """Every report and job run against a folder of telemetry tables stored as Parquet.
 
 Each function takes a session and the folder holding ``pod_observations``,
-``run_requests``, ``pods``, ``pod_deletions`` and ``pod_records_raw`` (one
+``run_requests``, ``pods``, ``pod_lifetimes``, ``pod_deletions`` and ``pod_records_raw`` (one
 ``<name>.parquet`` each) and returns the result as a DataFrame. Jobs that
 write tables do so under a fresh folder of the session's checkpoint root and
 return what they wrote, read back.
@@ -12,7 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podtrail.operators import deletions, diagnostics, followups, labels, linking, outcomes, pods, readings, reconcile, requests, runs
+from podtrail.operators import (
+    deletions,
+    diagnostics,
+    followups,
+    history,
+    labels,
+    linking,
+    outcomes,
+    pods,
+    readings,
+    reconcile,
+    replay,
+    requests,
+    runs,
+)
 from podtrail.plans import jobs
 from podtrail.schemas import POD_DELETIONS, POD_OBSERVATIONS
 from podtrail.sources import tables as storage
@@ -372,6 +386,22 @@ def submission_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return read_table_at(spark, out)
 
 
+def _written(spark: SparkSession, name: str, report: DataFrame, *partition_by: str) -> DataFrame:
+    """``report`` written to a fresh folder and read back, with its columns in their order."""
+    out = fresh_location(spark, name)
+    storage.write_table(report, out, partition_by=partition_by)
+    return read_table_at(spark, out).select(*report.columns)
+
+
+def submission_replay_job(spark: SparkSession, base: str) -> DataFrame:
+    report = replay.submission_replay(_requests(spark, base), load(spark, base, "pod_lifetimes"), _obs(spark, base))
+    return _written(spark, "submission_replay", report)
+
+
+def run_state_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return _written(spark, "run_state_history", history.state_history(_obs(spark, base)))
+
+
 def ingest_pod_records(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_location(spark, "ingest")
     jobs.ingest_pod_records(load(spark, base, "pod_records_raw"), f"{root}/readings", f"{root}/quarantine")

@@ -147,10 +147,26 @@ POD_RECORDS_RAW = T.StructType(
     ]
 )
 
+POD_LIFETIMES = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("driver_run_id", T.LongType()),
+        T.StructField("namespace", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("labels", LABELS),
+        T.StructField("cpu_request", T.StringType()),
+        T.StructField("memory_request", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("last_seen_at", T.TimestampType()),
+        T.StructField("deleted_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "pod_observations": POD_OBSERVATIONS,
     "run_requests": RUN_REQUESTS,
     "pods": PODS,
     "pod_deletions": POD_DELETIONS,
     "pod_records_raw": POD_RECORDS_RAW,
+    "pod_lifetimes": POD_LIFETIMES,
 }

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLE_NAMES = ("pod_observations", "run_requests", "pods", "pod_deletions", "pod_records_raw")
+TABLE_NAMES = ("pod_observations", "run_requests", "pods", "pod_deletions", "pod_records_raw", "pod_lifetimes")
 
 
 def _norm(v):
