@@ -67,6 +67,17 @@ def fatal_detail(
     return F.when(has_fatal_waiting(regular, init), F.array_join(hits, HIT_SEPARATOR))
 
 
+def first_fatal(regular: Column | str = "container_statuses", init: Column | str = "init_container_statuses") -> Column:
+    """The waiting state (reason, message) that :func:`fatal_detail` lists first, or null."""
+    hits = F.concat(F.filter(_listed(regular), _is_fatal), F.filter(_listed(init), _is_fatal))
+    return F.try_element_at(hits, F.lit(1))["state"]["waiting"]
+
+
+def first_exit(regular: Column | str = "container_statuses") -> Column:
+    """The terminated state (exit_code, reason, message) that :func:`exit_detail` lists first, or null."""
+    return F.try_element_at(F.filter(_listed(regular), _is_exit_hit), F.lit(1))["state"]["terminated"]
+
+
 def _is_exit_hit(s: Column) -> Column:
     return F.coalesce(s["state"]["terminated"]["exit_code"] != 0, F.lit(False))
 

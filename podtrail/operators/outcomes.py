@@ -32,12 +32,6 @@ from podtrail.schemas import (
 _FATAL = "_fatal_detail"
 
 
-def _with_fatal(obs: DataFrame, with_detail: bool = True) -> DataFrame:
-    # Computed once per reading; the detail text is only built for hits.
-    fatal = has_fatal_waiting("container_statuses", "init_container_statuses")
-    return obs.withColumn(_FATAL, fatal_detail() if with_detail else F.when(fatal, F.lit("")))
-
-
 def _startup_code(timeout_s: float) -> Column:
     """The first startup test a reading passes, or null."""
     late = micros_between("observed_at", "wait_started_at") > F.lit(seconds_to_micros(timeout_s))
@@ -64,20 +58,24 @@ def startup_candidate(timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> Column:
     return F.when(code.isNotNull(), decided)
 
 
-def completion_candidate(with_detail: bool = True) -> Column:
-    """A terminal reading as struct(observed_at, obs_id, phase, failed, detail); null otherwise."""
+def completion_candidate(detail: Column | None = None) -> Column:
+    """A terminal reading as struct(observed_at, obs_id, phase, failed, detail); null otherwise. The detail tells the exits unless given."""
     decided = F.struct(
         F.col("observed_at"),
         F.col("obs_id"),
         F.col("phase"),
         exit_failed().alias("failed"),
-        (exit_detail() if with_detail else F.lit(None).cast("string")).alias("detail"),
+        (exit_detail() if detail is None else detail).alias("detail"),
     )
     return F.when(_is_terminal(), decided)
 
 
 def with_decisions(
-    obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, keep=("run_id",), with_detail: bool = True
+    obs: DataFrame,
+    timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S,
+    keep=("run_id",),
+    with_detail: bool = True,
+    described: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Each reading reduced to the ``keep`` columns and its ``_start`` and ``_end`` candidates.
 
@@ -85,9 +83,19 @@ def with_decisions(
     shuffle, so the map-side aggregation sorts and spills only them and never
     the container status arrays. Without ``with_detail`` they hold no failure
     text either, which can be several KB a reading; the verdicts are the same.
+    ``described`` gives other details than the text: those of a fatal waiting
+    reading, which must not be null, and those of a failed terminal one.
     """
-    return _with_fatal(obs, with_detail).select(
-        *keep, startup_candidate(timeout_s).alias("_start"), completion_candidate(with_detail).alias("_end")
+    fatal = has_fatal_waiting("container_statuses", "init_container_statuses")
+    if described is not None:
+        waiting, ended = F.when(fatal, described[0]), F.when(exit_failed(), described[1])
+    elif with_detail:
+        waiting, ended = fatal_detail(), exit_detail()
+    else:
+        waiting, ended = F.when(fatal, F.lit("")), F.lit(None).cast("string")
+    # Computed once per reading; the detail is only built for hits.
+    return obs.withColumn(_FATAL, waiting).select(
+        *keep, startup_candidate(timeout_s).alias("_start"), completion_candidate(ended).alias("_end")
     )
 
 
@@ -218,12 +226,15 @@ def _earliest_non_null(column: str) -> Column:
     return F.when(value.isNotNull(), F.struct("observed_at", "obs_id", value))
 
 
-def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
+def run_facts(
+    obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, described: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Everything per run in one aggregation: where it ran, when it was seen and how it ended.
 
     Columns: run_id, namespace and name (the non-null values of the earliest
     reading having each), wait_started_at (least), first_seen, last_seen,
-    startup verdict and time, completion time, outcome, decided_at.
+    startup verdict and time, completion time, outcome, decided_at, and with
+    ``described`` (see :func:`with_decisions`) the detail of the outcome.
     Catalyst prunes the aggregates a caller does not select.
     """
     start, end = F.col("_start"), F.col("_end")
@@ -239,6 +250,7 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
                 _earliest_non_null("name").alias("_name"),
             ),
             with_detail=False,
+            described=described,
         )
         .groupBy("run_id")
         .agg(
@@ -262,6 +274,6 @@ def run_facts(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> D
             start["obs_id"].alias("started_obs_id"),
             end["observed_at"].alias("completed_at"),
             end["obs_id"].alias("completed_obs_id"),
-            *outcome_columns()[:2],
+            *outcome_columns()[: 2 if described is None else 3],
         )
     )

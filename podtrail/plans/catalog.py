@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podtrail.operators import (
+    causes,
     deletions,
     diagnostics,
     followups,
@@ -26,6 +27,8 @@ from podtrail.operators import (
     replay,
     requests,
     runs,
+    trends,
+    usage,
 )
 from podtrail.plans import jobs
 from podtrail.schemas import POD_DELETIONS, POD_OBSERVATIONS
@@ -402,6 +405,25 @@ def run_state_history_job(spark: SparkSession, base: str) -> DataFrame:
     return _written(spark, "run_state_history", history.state_history(_obs(spark, base)))
 
 
+def usage_by_team_job(spark: SparkSession, base: str) -> DataFrame:
+    return _written(spark, "usage_by_team", usage.usage_by_team(load(spark, base, "pod_lifetimes"), _obs(spark, base)), "day")
+
+
+def capacity_peaks_job(spark: SparkSession, base: str) -> DataFrame:
+    return _written(spark, "capacity_peaks", usage.capacity_peaks(load(spark, base, "pod_lifetimes"), _obs(spark, base)), "day")
+
+
+def failure_causes_job(spark: SparkSession, base: str) -> DataFrame:
+    return _written(spark, "failure_causes", causes.failure_causes(_obs(spark, base)))
+
+
+def startup_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    """Startup percentiles over the seven days that end with each day, from the daily summaries that it writes."""
+    out = fresh_location(spark, "startup_sketches")
+    storage.write_table(trends.daily_startup_sketches(_obs(spark, base)), out)
+    return trends.startup_trend(read_table_at(spark, out))
+
+
 def ingest_pod_records(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_location(spark, "ingest")
     jobs.ingest_pod_records(load(spark, base, "pod_records_raw"), f"{root}/readings", f"{root}/quarantine")
