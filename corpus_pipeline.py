@@ -2,7 +2,9 @@
 
 Each stage takes all documents that the one before it kept, and what it
 decides takes effect: documents leave or texts change. Stages are written as
-Parquet and read again, so a failed run can go on from the last one written.
+Parquet and read again, so executors lost in one stage repeat no work of the others.
+Null and empty texts, and rows without an id, pass through like other documents unless a stage rejects or groups them; of
+repeated rows one stays.
 """
 
 from __future__ import annotations

@@ -183,8 +183,11 @@ class Transducer:
         return self._plain_ids(piece)
 
     def _plain_ids(self, piece: str) -> bytes:
+        words = word_list(piece)
+        if len(words) == 1:  # The piece itself is remembered.
+            return self._word_ids(piece)
         # Very long words are not remembered.
-        return b"".join([self._word[w] if len(w) < 100 else self._word_ids(w) for w in word_list(piece)])
+        return b"".join([self._word[w] if len(w) < 100 else self._word_ids(w) for w in words])
 
     def encode_bytes(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -236,9 +239,11 @@ def token_ids(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         transducer = load(tokenizer)
-        encoded = [transducer.encode_bytes(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            ids += transducer.encode_bytes(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
 
     return encode(text)
 

@@ -74,7 +74,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_by_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     """Counts of every document and the verdict of rules whose cutoffs are certified on the labelled documents."""
-    return quality_rules.judged(table(spark, base, "documents"), table(spark, base, "labels"))
+    judged = quality_rules.judged(table(spark, base, "documents"), table(spark, base, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

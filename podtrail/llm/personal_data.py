@@ -40,6 +40,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number is 255 at most, however many zeros lead it."""
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
+
+
 def _addresses(text: str) -> Iterator[tuple[int, int]]:
     """Matches of _ADDRESS from left to right. A failed run of letters isn't tried again from its middle, so long runs cost linear time."""
     at = 0
@@ -53,7 +59,7 @@ def exact_spans(text: str) -> list[tuple[int, int, str]]:
     spans = [(*span, "email") for span in _addresses(text)] if "@" in text else []
     if not re.search("[0-9]", text):
         return spans
-    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(_is_byte(part) for part in m[0].split("."))]
     for kind, pattern, least, most in (("card", _CARD, 14, 19), ("phone", _PHONE, 10, 15)):
         for m in pattern.finditer(text):
             digits = re.sub(r"[^0-9]", "", m[0])
@@ -104,8 +110,11 @@ class RandomField:
         order = np.argsort([-len(p) for p in passages], kind="stable")
         scores, best = [self.scores(passages[k]) for k in order], np.zeros((0, len(self.move)))
         back: list[np.ndarray] = []
+        running = len(scores)
         for step in range(len(scores[0]) if scores else 0):
-            now = np.array([s[step] for s in scores[: sum(len(s) > step for s in scores)]] if step == 0 else [s[step] for s in scores if len(s) > step])
+            while len(scores[running - 1]) <= step:  # The shortest lists end first.
+                running -= 1
+            now = np.array([s[step] for s in scores[:running]])
             if step:
                 ways = best[: len(now), :, None] + self.move
                 back.append(ways.argmax(1))

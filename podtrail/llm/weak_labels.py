@@ -21,9 +21,6 @@ from operator import add, eq, mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,7 +207,7 @@ def _features(text: Column, voted: list[str]) -> Column:
 
 def scored(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS,
            lang: str = "lang") -> DataFrame:
-    """``docs`` with a column ``rejection`` (struct of probability and verdict) for every row.
+    """``docs`` with a column ``rejection`` (struct of probability and verdict) for every row, in place of one that it may have.
 
     ``labels`` (id, quality, toxic; 1 or 0) holds the verdicts of people on
     some documents. They vote like the heuristics, and the linear model is
@@ -222,7 +219,13 @@ def scored(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     vote and are scored like any other. Repeated rows get equal scores. Where
     the sample has one class only, or none, the heuristics' votes decide alone.
     """
+    # Imported here, because workers load this module too and would each hold the memory of packages that only training needs.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF
+    from pyspark.ml.functions import vector_to_array
+
     language = docs[lang] if lang in docs.columns else F.lit(None).cast("string")
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c != "rejection"]
     own = {kind: [f"{kind}_{k}" for k in range(len(voters))] for kind, voters in VOTERS.items()}
     names = [name for group in own.values() for name in group]
     ballots = [voter.vote().alias(name) for name, voter in zip(names, (v for voters in VOTERS.values() for v in voters))]
@@ -235,22 +238,21 @@ def scored(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     signs = signs_of_abuse(sample.select("lang", "text", F.col("abuse_people").alias("abusive")))
 
     def voted(rows: DataFrame, kept: Column, text: Column, lang: Column) -> DataFrame:
-        """What to keep of each row, its text and every vote on it."""
-        read = rows.select(kept.alias("row"), text.alias("text"), signals(text, lang, signs).alias("s"))
-        return read.select("row", "text", "s.*").select("row", "text", *ballots)
+        """What to keep of each row, and every vote on its text."""
+        return rows.select(kept.alias("row"), signals(text, lang, signs).alias("s")).select("row", "s.*").select("row", *ballots)
 
-    votes = voted(docs, docs[id], docs[text], language).drop("text").join(people, F.col("row") == F.col("labelled"), "left")
+    votes = voted(docs, docs[id], docs[text], language).join(people, F.col("row") == F.col("labelled"), "left")
     votes = materialized(votes.select(*names, *verdicts))
     unfit = 1 - reduce(mul, (1 - _posterior(votes, [*group, f"{kind}_people"]) for kind, group in own.items()))
-    sample = voted(sample, F.struct("junk_people", "abuse_people"), sample["text"], sample["lang"]).select("row.*", "text", *names)
+    sample = voted(sample, F.struct("junk_people", "abuse_people", "text"), sample["text"], sample["lang"]).select("row.*", *names)
     sample = sample.select(_features(F.col("text"), names).alias("words"), unfit.alias("p"))
     sample = materialized(sample.select("words", (F.col("p") > 0.5).cast("double").alias("label"), F.abs(2 * F.col("p") - 1).alias("weight")))
     judged = voted(docs, F.struct(*(docs[c] for c in docs.columns)), docs[text], language)
     if sample.select("label").distinct().count() < 2:
         judged = judged.select("row", *names, *(F.lit(-1).alias(f"{kind}_people") for kind in VOTERS)).select("row", unfit.alias("p"))
-        return judged.select("row.*", F.struct(F.col("p").alias("probability"), (F.col("p") > 0.5).alias("rejected")).alias("rejection"))
+        return judged.select(*columns, F.struct(F.col("p").alias("probability"), (F.col("p") > 0.5).alias("rejected")).alias("rejection"))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
     model = LogisticRegression(weightCol="weight", regParam=0.0005, elasticNetParam=1.0, maxIter=60, standardization=False).fit(hashing.transform(sample.coalesce(GRADIENT_PARTS)))
-    judged = model.transform(hashing.transform(judged.select("row", _features(F.col("text"), names).alias("words"))))
+    judged = model.transform(hashing.transform(judged.select("row", _features(F.col("row")[text], names).alias("words"))))
     p = vector_to_array("probability")[1]
-    return judged.select("row.*", F.struct(p.alias("probability"), (p > 0.5).alias("rejected")).alias("rejection"))
+    return judged.select(*columns, F.struct(p.alias("probability"), (p > 0.5).alias("rejected")).alias("rejection"))
