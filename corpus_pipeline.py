@@ -40,9 +40,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    path = catalog.tokenizer_path()
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bpe.token_ids(F.col("text"), path).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (bpe.token_text(F.col("ids"), path) == F.col("text")).alias("decodes"))
+    converted = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bpe.round_trip(F.col("text"), catalog.tokenizer_path()).alias("both"))
+    return converted.select("doc_id", "both.ids", F.size("both.ids").alias("n_tokens"), (F.col("both.text") == F.col("text")).alias("decodes"))
 
 
 STAGES = [

@@ -13,7 +13,7 @@ import codecs
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -34,7 +34,7 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r" \s"), re.compile(r"[^\S ] ")
 
 SLICE_CHARS = 1 << 20
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 SHORT_WORD = 40
 NO_MERGE = 1 << 40
 
@@ -113,6 +113,11 @@ class Transducer:
         self._first = _Remembered(self._piece_ids)
         self._next = _Remembered(lambda piece: self._piece_ids(" " + piece))
 
+    def forget(self) -> None:
+        """Frees the memory of remembered words."""
+        for remembered in (self._word, self._first, self._next):
+            remembered.clear()
+
     def merged(self, letters: str) -> list[str]:
         """Tokens of a whole string: the lowest-ranked pair merges first, the leftmost among equals."""
         return self._merged_short(letters) if len(letters) <= SHORT_WORD else self._merged_long(letters)
@@ -230,30 +235,52 @@ def load(path: str) -> Transducer:
     return Transducer(stored["model"]["vocab"], merges, special)
 
 
+def _encoded(transducer: Transducer, texts: pa.Array) -> pa.Array:
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += transducer.encode_bytes(text.as_py() or "")
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
+
+
+def _decoded(transducer: Transducer, rows: pa.Array) -> pa.Array:
+    return pa.array((transducer.decode(r.values.to_numpy()) if r.is_valid else "" for r in rows), pa.string())
+
+
+def _there_and_back(transducer: Transducer, texts: pa.Array) -> pa.Array:
+    ids = _encoded(transducer, texts)
+    return pa.StructArray.from_arrays([ids, _decoded(transducer, ids)], ["ids", "text"])
+
+
+def _converted(column: Column, tokenizer: str, convert: Callable[[Transducer, pa.Array], pa.Array], kind: str) -> Column:
+    @F.arrow_udf(kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = load(tokenizer)
+        try:
+            for batch in batches:
+                yield convert(transducer, batch)
+        finally:  # The worker goes on to other tasks, which may need the memory.
+            transducer.forget()
+
+    return run(column)
+
+
 def token_ids(text: Column, tokenizer: str) -> Column:
     """Token ids (array<int>) of each whole text; null and empty texts have none.
 
     ``tokenizer`` is a file path that every worker can open.
     """
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        transducer = load(tokenizer)
-        ids, ends = bytearray(), [0]
-        for text in texts:
-            ids += transducer.encode_bytes(text.as_py() or "")
-            ends.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
-
-    return encode(text)
+    return _converted(text, tokenizer, _encoded, "array<int>")
 
 
 def token_text(ids: Column, tokenizer: str) -> Column:
     """The text that token ids (array<int>) stand for; null gives the empty text."""
+    return _converted(ids, tokenizer, _decoded, "string")
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        transducer = load(tokenizer)
-        return pa.array((transducer.decode(r.values.to_numpy()) if r.is_valid else "" for r in rows), pa.string())
 
-    return decode(ids)
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """The token ids of each whole text and the text that they decode to, as a struct of ``ids`` and ``text``.
+
+    Both come from one pass; :func:`token_text` over :func:`token_ids` would encode twice where the ids are kept too.
+    """
+    return _converted(text, tokenizer, _there_and_back, "struct<ids: array<int>, text: string>")

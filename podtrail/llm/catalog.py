@@ -49,10 +49,8 @@ def documents_without_site_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
-    docs, path = table(spark, base, "documents"), tokenizer_path()
-    encoded = docs.select("doc_id", bpe.token_ids(F.col("text"), path).alias("ids"))
-    decoded = encoded.withColumn("text", bpe.token_text(F.col("ids"), path))
-    return decoded.select(
+    converted = table(spark, base, "documents").select("doc_id", bpe.round_trip(F.col("text"), tokenizer_path()).alias("both"))
+    return converted.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
