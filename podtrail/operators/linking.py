@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podtrail.functions.quantities import parse_quantity
 from podtrail.functions.time import seconds_between
 from podtrail.operators.components import connected_components
 from podtrail.operators.deletions import DELETED, cleanup_status
 from podtrail.operators.ordered import running, time_bucket
+from podtrail.operators.outcomes import run_facts
 from podtrail.operators.reconcile import plan_submissions, pods_of_label_sets, with_label_set
 from podtrail.workspace import materialized
-from podtrail.schemas import ATTACH, CREATE, FAILURE_OUTCOMES, FINISHED_OUTCOMES, START_FATAL
+from podtrail.schemas import ATTACH, CREATE, FAILED, FAILURE_OUTCOMES, FINISHED_OUTCOMES, START_FATAL, SUCCEEDED
 
 # Width of the time buckets for scanning an application's submissions and runs together.
 LINK_BUCKET_S = 6 * 3600.0
@@ -51,6 +53,35 @@ def run_request_asof(runs: DataFrame, requests: DataFrame, bucket_s: float = LIN
     return runs.select("run_id").join(found, "run_id", "left")
 
 
+def memory_shortfalls(obs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Applications whose driver ran out of memory, and the smallest larger request with which a run of theirs succeeded.
+
+    A failed run was out of memory if a container of its deciding reading exited with 137 or as OOMKilled.
+    Each run counts for the application and memory of the submission that started it.
+    """
+    killed = F.exists(
+        F.coalesce("container_statuses", F.array()),
+        lambda s: F.coalesce(s["state"]["terminated"]["exit_code"] == 137, F.lit(False))
+        | F.coalesce(s["state"]["terminated"]["reason"] == "OOMKilled", F.lit(False)),
+    )
+    facts = run_facts(obs, described=(F.lit(False), killed))
+    facts = materialized(facts.select(
+        "run_id", "namespace", "name", "wait_started_at", "outcome", ((F.col("outcome") == FAILED) & F.col("detail")).alias("killed")
+    ))
+    asked = requests.select("request_id", "namespace", "application_name", parse_quantity("memory_request").alias("memory"))
+    linked = run_request_asof(facts, requests).select("run_id", "request_id").join(asked, "request_id")
+    application = ["namespace", "application_name"]
+    by_size = materialized(linked.join(facts.select("run_id", "outcome", "killed"), "run_id").groupBy(*application, "memory").agg(
+        F.count("*").alias("runs"), F.count_if("killed").alias("oom_runs"), F.count_if(F.col("outcome") == SUCCEEDED).alias("succeeded")
+    ))
+    short = by_size.groupBy(*application).agg(
+        F.sum("runs").alias("runs"), F.sum("oom_runs").alias("oom_runs"), F.max(F.when(F.col("oom_runs") > 0, F.col("memory"))).alias("highest_oom_bytes")
+    ).where(F.col("oom_runs") > 0)
+    worked = by_size.where("succeeded > 0").select(*application, "memory").join(short, application)
+    enough = worked.where("memory > highest_oom_bytes").groupBy(*application).agg(F.min("memory").alias("enough_bytes"))
+    return short.join(enough, application, "left")
+
+
 def images_by_outcome(outcomes_with_request: DataFrame, requests: DataFrame) -> DataFrame:
     """Per container image: runs started from it, start failures, failures and failure rate."""
     linked = outcomes_with_request.where(F.col("request_id").isNotNull()).join(

@@ -172,6 +172,24 @@ def run_durations(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S)
     )
 
 
+def hung_runs(obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
+    """Runs that are still going after longer than any successful run of their application took.
+
+    Both spans begin with the reading that showed the run started; the table's latest reading is now.
+    Applications that never succeeded offer no comparison, so streaming jobs are left alone.
+    """
+    facts = materialized(run_facts(obs, timeout_s).select("run_id", "namespace", "name", "outcome", "started_at", "decided_at", "last_seen"))
+    longest = _named(facts).where(F.col("outcome") == F.lit(SUCCEEDED)).groupBy("namespace", "name").agg(
+        F.max(seconds_between("decided_at", "started_at")).alias("longest_s")
+    )
+    now = facts.agg(F.max(F.unix_micros("last_seen")).alias("now")).first()["now"] or 0
+    going = facts.where(F.col("outcome") == F.lit(RUNNING_OUTCOME)).join(longest, ["namespace", "name"])
+    going = going.withColumn("running_s", seconds_between(F.timestamp_micros(F.lit(now)), "started_at"))
+    return going.where(F.col("running_s") > F.col("longest_s")).select(
+        "run_id", "namespace", "name", "running_s", "longest_s", F.col("last_seen").alias("last_seen_at")
+    )
+
+
 def failure_rate_sliding(
     obs: DataFrame, width: str = "1 hour", slide: str = "15 minutes", timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S
 ) -> DataFrame:

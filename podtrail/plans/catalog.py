@@ -298,6 +298,18 @@ def outcome_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     return outcomes.outcome_snapshot_diff(_obs(spark, base), LATE_ARRIVAL_CUTOFF)
 
 
+def hung_runs(spark: SparkSession, base: str) -> DataFrame:
+    return runs.hung_runs(_obs(spark, base))
+
+
+def executor_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    return pods.executor_lifetimes(load(spark, base, "pod_lifetimes"), _obs(spark, base))
+
+
+def memory_shortfalls(spark: SparkSession, base: str) -> DataFrame:
+    return linking.memory_shortfalls(_obs(spark, base), _requests(spark, base))
+
+
 # Deletions.
 
 def deletion_errors(spark: SparkSession, base: str) -> DataFrame:
