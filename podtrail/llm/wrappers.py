@@ -1,32 +1,37 @@
 """Main text of web pages, read through a wrapper inferred for each host.
 
-Pages of one host come from one template. A wrapper is a regular expression
-without alternatives over the template's tags: it starts as one page and is
-aligned with further ones. Where texts differ a slot arises, where tags differ
-an optional group, and neighbouring copies of a group fold into a repeated one.
-What stays fixed on all pages is frame; the element that holds most of the
-slots' text is where the host keeps its articles. Elements that say what they
-are (``article``, ``nav``, ``class="comments"``) are taken at their word.
+Pages of one host come from a few templates. Their token streams are aligned:
+tokens match if the same elements are open around them. An element that some
+pages lack is an optional group, one that a page has several times a repeated
+group, and a place whose texts differ is a text slot. All this follows from
+counts over the host's pages, so Spark aligns every page, however many a host
+has. Text that stays the same from page to page is frame.
+
+Each page is then read through its host's wrapper. What elements say of
+themselves (``article``, ``nav``, ``class="comments"``) is evidence beside it:
+an element named like a sidebar that holds the article is a layout, no sidebar.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections import Counter
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podtrail.workspace import fresh_location
 
-PAGES_PER_HOST = 8
-WRAPPER_CHARS = 100_000
-MAIN_SHARE = 0.7
-MIN_PAGES_FOR_FRAME = 3
+# A layout named like a sidebar has to hold this many times the text outside it, if no article element shows what it is.
+LAYOUT_RATIO = 10
+# From so many pages on, a text need not be on all of them to be frame.
+MANY_PAGES = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,142 +41,162 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time u var wbr".split())
-_ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
+_ENDED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
+_FRAME_TAGS = frozenset("head nav footer aside button select dialog menu".split())
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|newsletter|subscribe|subscription|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|sidebar|side|widget|related|recommended|share|sharing|social|comments?|replies|respond|disqus|footer|header|masthead|popup|modal|overlay|"
+    r"breadcrumbs?|sidebar|side|widget|related|recommended|share|sharing|social|footer|header|masthead|popup|modal|overlay|"
     r"login|search|pagination|pager|copyright|contentinfo|complementary)(?:$|[\s_-])", re.I)
+_READERS_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 _MAIN_NAME = re.compile(r"(?:^|\s)main(?:$|\s)", re.I)
 
 
+class Element(NamedTuple):
+    """An open element: ``place`` identifies the elements open around it, ``aside`` the last one named like an aside.
+
+    ``aside`` is 0 outside of all asides and -1 in frames that their tag tells; ``main`` tells whether an article element opened since.
+    """
+
+    tag: str
+    place: int
+    aside: int
+    main: bool
+
+
+class Part(NamedTuple):
+    """Text between two tags that start or end a block; ``apart`` is false if it goes on in the line of the part before."""
+
+    place: int
+    aside: int
+    main: bool
+    apart: bool
+    raw: list[str]
+
+    def text(self) -> str:
+        return " ".join(unescape("".join(self.raw)).split())
+
+
+class Page(NamedTuple):
+    parts: list[Part]
+    named: bool  # An article element stands outside of all asides, be it empty.
+    layouts: set[int]  # Asides that hold further asides.
+    readers: set[int]  # Asides with what readers wrote.
+
+
 @lru_cache(maxsize=50_000)
 def _element(tag: str, rest: str) -> tuple[str, str]:
-    """(key, role) of an opening tag: role is ``aside``, ``main``, ``header`` or empty."""
+    """(key, role) of an opening tag: role is ``frame``, ``readers``, ``aside``, ``main``, ``header`` or empty."""
     names = " ".join(filter(None, (name for found in _NAMES.findall(rest) for name in found)))
-    key = ".".join([tag, *names.lower().split()])
-    if tag in _ASIDE or (tag not in ("html", "body", "article", "main") and _ASIDE_NAME.search(names)):
-        return key, "aside"
+    # Numbers in names count pages or posts, not templates.
+    key = re.sub(r"\d+", "0", ".".join([tag, *names.lower().split()]))
+    if tag in _FRAME_TAGS:
+        return key, "frame"
+    if tag not in ("html", "body", "article", "main"):
+        if _READERS_NAME.search(names):
+            return key, "readers"
+        if tag == "form" or _ASIDE_NAME.search(names):
+            return key, "aside"
     if tag in ("article", "main") or _MAIN_NAME.search(names):
         return key, "main"
     return key, "header" if tag == "header" else ""
 
 
-def pieces(html: str) -> Iterator[tuple[str, str, tuple]]:
-    """(tag token or ``#``, text, open elements) in page order; comments, scripts and styles are left out.
+def _mark(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text, seed & (1 << 64) - 1) - (1 << 63)
+
 
-    A closing tag also closes what was left open inside its element.
+def read(html: str) -> Page:
+    """The texts of a page in order, without comments, scripts and styles.
+
+    A closing tag also closes what was left open inside its element. A tag that the page's end cuts off counts as text.
     """
-    stack, at = [], 0
+    page = Page([], False, set(), set())
+    stack, open_tags, asides, named = [Element("", 0, 0, False)], Counter(), 0, False
+    apart, at = True, 0
+
+    def add(raw: str) -> None:
+        nonlocal apart
+        if apart and raw.isspace():
+            return
+        top = stack[-1]
+        if not apart and page.parts[-1][:3] == top[1:]:
+            page.parts[-1].raw.append(raw)
+        else:
+            page.parts.append(Part(*top[1:], apart, [raw]))
+        apart = False
+
     for found in _TOKEN.finditer(html):
         if found.start() > at:
-            yield "#", html[at : found.start()], tuple(stack)
+            add(html[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
+        apart = apart or tag not in _INLINE
         if found["end"]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0].split(".", 1)[0] == tag:
-                    del stack[k:]
+            while open_tags[tag]:
+                closed = stack.pop().tag
+                open_tags[closed] -= 1
+                if closed == tag:
                     break
-            yield f"</{tag}", "", tuple(stack)
-        else:
-            element = _element(tag, found["rest"])
-            yield f"<{element[0]}", "", tuple(stack)
-            if tag not in _VOID:
-                stack.append(element)
+        elif tag not in _VOID:
+            if tag in _ENDED_BY_NEXT and stack[-1].tag == tag:
+                open_tags[stack.pop().tag] -= 1
+            key, role = _element(tag, found["rest"])
+            _, place, aside, main = stack[-1]
+            if tag not in _INLINE:
+                place = _mark(key, place)
+            if role in ("frame", "readers", "aside") or (role == "header" and not main):
+                if aside > 0:
+                    page.layouts.add(aside)
+                if aside >= 0:
+                    asides += 1
+                    aside, main = -1 if role in ("frame", "header") else asides, False
+                    if role == "readers":
+                        page.readers.add(aside)
+            elif role == "main":
+                main, named = True, named or aside == 0
+            stack.append(Element(tag, place, aside, main))
+            open_tags[tag] += 1
     if at < len(html):
-        yield "#", html[at:], tuple(stack)
+        add(html[at:])
+    return page._replace(named=named)
 
 
-def _skipped(path: tuple) -> bool:
-    roles = [role for _, role in path]
-    return "aside" in roles or ("header" in roles and "main" not in roles[: roles.index("header")])
-
-
-def _tag(key: str) -> str:
-    return key.lstrip("</").split(".", 1)[0]
-
-
-def _clean(text: str) -> str:
-    return " ".join(unescape(text).split())
-
-
-def _folded(tokens: list[list]) -> list[list]:
-    """Neighbouring copies of a group of tokens made one, marked as repeated. A token is [key, text, size, mark, path]."""
-    out: list[list] = []
-    for token in tokens:
-        out.append(token)
-        for length in range(1, min(40, len(out) // 2) + 1):
-            before, last = out[-2 * length : -length], out[-length:]
-            if last[0][0].startswith("<") and [t[0] for t in before] == [t[0] for t in last]:
-                for kept, gone in zip(before, last):
-                    kept[1], kept[2], kept[3] = kept[1] if kept[1] == gone[1] else None, kept[2] + gone[2], "+"
-                del out[-length:]
-                break
-    return out
-
-
-def _merged(wrapper: list[list], page: list[list]) -> list[list]:
-    """The wrapper made to accept one more page. Texts that differ become slots (text None), unmatched tags optional."""
-    out: list[list] = []
-    for what, a, b, c, d in SequenceMatcher(None, [t[0] for t in wrapper], [t[0] for t in page], autojunk=False).get_opcodes():
-        if what == "equal":
-            for old, new in zip(wrapper[a:b], page[c:d]):
-                out.append([old[0], old[1] if old[1] == new[1] else None, old[2] + new[2], old[3] or new[3], old[4]])
-        else:
-            out += [[*token[:3], token[3] or "?", token[4]] for token in (*wrapper[a:b], *page[c:d])]
-    return _folded(out)
-
-
-def infer(pages: list[str]) -> tuple[str, str, list[str]]:
-    """(wrapper, main element, frame texts) of a host from some of its pages.
-
-    The wrapper is written with ``#`` for a text slot, ``?`` for an optional and
-    ``+`` for a repeated token. The main element is empty if a page's own
-    ``article`` or ``main`` already tells, or no element holds most of the text.
-    """
-    wrapper: list[list] = []
-    for k, html in enumerate(pages):
-        page = [[key, text, len(text), "", path] for key, raw, path in pieces(html) if (text := _clean(raw)) or key != "#"]
-        wrapper = _merged(wrapper, _folded(page)) if k else _folded(page)
-    shape = " ".join(("#" if t[0] == "#" and t[1] is None else t[1] if t[0] == "#" else t[0]) + t[3] for t in wrapper)
-    fixed = []
-    if len(pages) >= MIN_PAGES_FOR_FRAME:  # A fixed word inside a sentence is no frame: the text has to fill its block.
-        around = [["", ""], *wrapper, ["", ""]]
-        fixed = [t[1] for before, t, after in zip(around, wrapper, around[2:])
-                 if t[0] == "#" and t[1] and not t[3] and not {_tag(before[0]), _tag(after[0])} & _INLINE]
-    sizes: dict[tuple, int] = {}
-    slots = [t for t in wrapper if t[0] == "#" and not _skipped(t[4]) and (t[1] is None or not fixed)]
-    if any(role == "main" for t in slots for _, role in t[4]):
-        return shape, "", fixed
-    for _, _, size, _, path in slots:
-        for depth in range(1, len(path) + 1):
-            sizes[path[:depth]] = sizes.get(path[:depth], 0) + size
-    large = [path for path, size in sizes.items() if size >= MAIN_SHARE * sum(t[2] for t in slots)]
-    deepest = max(large, key=len, default=())
-    block = [key for key, _ in deepest if _tag(key) not in _INLINE and _tag(key) != "p"]
-    return shape, block[-1] if block and block[-1] not in ("html", "body") else "", fixed
-
-
-def main_text(html: str, main: str = "", frame: frozenset[str] = frozenset()) -> str:
+def main_text(html: str, frame: Collection[int] = ()) -> str:
     """The article of one page: blocks in page order, joined by one space.
 
-    An ``article`` or ``main`` element decides; else the host's ``main``
-    element without the ``frame`` texts; else all that is no frame by name.
+    ``frame`` holds the marks of the host's fixed texts and frame places. They
+    count outside of article elements only, and not if nothing else is there.
     """
-    found = [(key, text, path) for key, text, path in pieces(html) if not _skipped(path)]
-    if any(role == "main" for key, _, path in found if key == "#" for _, role in path):
-        found, frame = [f for f in found if any(role == "main" for _, role in f[2])], frozenset()
-    elif any(main == element for key, _, path in found if key == "#" for element, _ in path):
-        found = [f for f in found if any(main == element for element, _ in f[2])]
-    parts = []
-    for key, text, _ in found:
-        if key == "#":
-            parts.append("" if frame and _clean(text) in frame else unescape(text))
-        elif _tag(key) not in _INLINE:
-            parts.append(" ")
-    return " ".join("".join(parts).split())
+    page = read(html)
+    sizes: Counter = Counter()
+    fixed = set()
+    for k, part in enumerate(page.parts):
+        if part.aside >= 0:
+            if frame and not part.main and (part.place in frame or _mark(part.text(), part.place) in frame):
+                fixed.add(k)
+            else:
+                sizes[part.aside, part.main] += sum(map(len, part.raw))
+    where = 0, page.named
+    if not page.named:
+        around = sizes[where]
+        articles = [w for w in sizes if w[0] and w[1] and w[0] not in page.readers]
+        layouts = [w for w in sizes if w[0] in page.layouts and w[0] not in page.readers]
+        article, layout = (max(found, key=sizes.__getitem__, default=where) for found in (articles, layouts))
+        if sizes[article] > around:
+            where = article
+        elif sizes[layout] > LAYOUT_RATIO * around:
+            where = layout
+    chosen = [k for k, part in enumerate(page.parts) if (part.aside, part.main) == where]
+    chosen = [k for k in chosen if k not in fixed] or chosen
+    text, last = [], -1
+    for k in chosen:
+        if any(page.parts[j].apart for j in range(last + 1, k + 1)):
+            text.append(" ")
+        text.append(unescape("".join(page.parts[k].raw)))
+        last = k
+    return " ".join("".join(text).split())
 
 
 def host(url: Column) -> Column:
@@ -179,28 +204,49 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def host_wrappers(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """(host, wrapper, main, frame) for every host, from at most PAGES_PER_HOST pages of up to WRAPPER_CHARS characters each.
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, place, mark, page) once for every text outside of article elements; mark = place stands for the place itself.
 
-    The pages are those whose ids have the smallest hashes, found by minima
-    that are aggregated before the shuffle, so a large host costs no more than a small one.
+    Pages with the same longest text count as copies of one page. Place 0 stands for the whole page.
+    """
+    for batch in batches:
+        hosts, rows = [], []
+        for name, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            parts = read(html.as_py() or "").parts
+            texts = [part.text() for part in parts]
+            page = _mark(max(texts, key=len, default=""))
+            found = {(0, 0)}
+            for part, text in zip(parts, texts):
+                if text and part.aside >= 0 and not part.main:
+                    found |= {(part.place, part.place), (part.place, _mark(text, part.place))}
+            hosts += [name] * len(found)
+            rows += [(*f, page) for f in found]
+        columns = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["host", "place", "mark", "page"])
+
+
+def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """(host, place, pages, optional, repeated, frame, fixed) for every place of text in a host's templates.
+
+    ``pages`` counts different pages with text there. A place is ``frame`` if most of its different texts recur on
+    many pages; ``fixed`` holds the marks of single texts that most pages have there. All pages count.
     """
     spark = pages.sparkSession
-    picks = [F.min_by(id, F.xxhash64(id, F.lit(k))).alias(f"pick_{k}") for k in range(PAGES_PER_HOST)]
-    chosen = pages.select(host(pages[url]).alias("host"), id).groupBy("host").agg(*picks)
-    chosen = chosen.select(F.explode(F.array(*(f"pick_{k}" for k in range(PAGES_PER_HOST)))).alias("chosen")).distinct()
-    location = fresh_location(spark, "wrapper-pages")
-    chosen.write.parquet(location)
-    sample = pages.join(spark.read.parquet(location), pages[id] == F.col("chosen"), "left_semi").where(F.length(html) <= WRAPPER_CHARS)
-    sample = sample.select(host(F.col(url)).alias("host"), F.col(html).alias("html")).groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("htmls"))
-
-    @F.arrow_udf("wrapper string, main string, frame array<string>")
-    def wrapped(hosts: pa.Array) -> pa.Array:
-        found = [infer(htmls.as_py()[:PAGES_PER_HOST]) for htmls in hosts]
-        return pa.array([dict(zip(("wrapper", "main", "frame"), f)) for f in found],
-                        pa.struct([("wrapper", pa.string()), ("main", pa.string()), ("frame", pa.list_(pa.string()))]))
-
-    return sample.select("host", wrapped("htmls").alias("w")).select("host", "w.*")
+    rows = pages.select(host(pages[url]).alias("host"), F.col(html).alias("html")).mapInArrow(_aligned, "host string, place long, mark long, page long")
+    location = fresh_location(spark, "page-texts")
+    rows.distinct().groupBy("host", "place", "mark").agg(F.count("*").alias("n")).write.parquet(location)
+    counts = spark.read.parquet(location)
+    totals = counts.where("place = 0").select("host", F.col("n").alias("all_pages"))
+    places = counts.where("place != 0").groupBy("host", "place").agg(
+        F.max(F.expr("if(mark = place, n, 0)")).alias("pages"),
+        F.sum(F.expr("if(mark = place, 0, n)")).alias("filled"),
+        F.count_if(F.expr("mark != place")).alias("texts"),
+        F.count_if(F.expr(f"mark != place AND n >= {MANY_PAGES}")).alias("recurring"))
+    fixed = counts.where("mark != place AND n > 1").join(places.select("host", "place", "pages"), ["host", "place"])
+    fixed = fixed.where(f"2 * n > pages AND (n >= {MANY_PAGES} OR n = pages)").groupBy("host", "place").agg(F.collect_list("mark").alias("fixed"))
+    return places.join(totals, "host").join(fixed, ["host", "place"], "left").select(
+        "host", "place", "pages", F.expr("pages < all_pages AS optional"), F.expr("filled > pages AS repeated"),
+        F.expr("2 * recurring > texts AS frame"), F.coalesce("fixed", F.expr("array()")).alias("fixed"))
 
 
 def extracted(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -209,13 +255,15 @@ def extracted(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
     Pages without a host share one wrapper. Repeated rows come back as often as they are given.
     """
     location = fresh_location(pages.sparkSession, "wrappers")
-    host_wrappers(pages, id, url, html).select("host", "main", "frame").write.parquet(location)
+    marks = F.concat("fixed", F.expr("if(frame, array(place), array())"))
+    frames = host_wrappers(pages, url, html).select("host", F.explode(marks).alias("mark"))
+    frames.groupBy("host").agg(F.collect_list("mark").alias("frame")).write.parquet(location)
     # Read back, so that Spark knows the size before it chooses whether to broadcast.
     known = pages.sparkSession.read.parquet(location)
 
     @F.arrow_udf("string")
-    def text_of(htmls: pa.Array, mains: pa.Array, frames: pa.Array) -> pa.Array:
-        return pa.array((main_text(h.as_py() or "", m.as_py() or "", frozenset(f.as_py() or ())) for h, m, f in zip(htmls, mains, frames)), pa.string())
+    def text_of(htmls: pa.Array, frames: pa.Array) -> pa.Array:
+        return pa.array((main_text(h.as_py() or "", frozenset(f.as_py() or ())) for h, f in zip(htmls, frames)), pa.string())
 
     joined = pages.join(known, host(pages[url]) == known["host"], "left")
-    return joined.select(pages[id], pages[url], text_of(pages[html], known["main"], known["frame"]).alias("text"))
+    return joined.select(pages[id], pages[url], text_of(pages[html], known["frame"]).alias("text"))
