@@ -88,7 +88,7 @@ def _element(tag: str, rest: str) -> tuple[str, str]:
     """(key, role) of an opening tag: role is ``frame``, ``readers``, ``aside``, ``main``, ``header`` or empty."""
     names = " ".join(filter(None, (name for found in _NAMES.findall(rest) for name in found)))
     # Numbers in names count pages or posts, not templates.
-    key = re.sub(r"\d+", "0", ".".join([tag, *names.lower().split()]))
+    key = ".".join([tag, *re.sub(r"\d+", "0", names.lower()).split()])
     if tag in _FRAME_TAGS:
         return key, "frame"
     if tag not in ("html", "body", "article", "main"):
