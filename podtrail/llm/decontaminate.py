@@ -3,8 +3,10 @@
 Benchmark items become TF-IDF vectors, with document frequencies counted over
 the whole corpus, and a randomised singular value decomposition gives each of
 their words a short latent vector. Documents are read in half-overlapping
-windows; the sum of a window's word vectors is compared with all items at once
-by cosine. Candidates are then settled word by word: the longest common
+windows; the sum of a window's word vectors is compared with all items at once.
+The cosine that makes a candidate depends on both: it is the one that a window
+reaches if it holds MIN_HELD of the item's weight, so that short items and
+those that the latent space shows badly are found too. Candidates are then settled word by word: the longest common
 subsequence must cover most of the item, and the item's closing words, its
 answer, must be there too.
 """
@@ -23,15 +25,20 @@ from pyspark.sql import functions as F
 
 MAX_ITEMS = 100_000
 LATENT = 64
+# Larger benchmarks get a dimension for so many items, while the vectors of all words stay within LATENT_NUMBERS (64 MB).
+ITEMS_PER_DIMENSION = 8
+MAX_LATENT = 256
+LATENT_NUMBERS = 1 << 24
 BLOCK = 10
 WINDOWS = (20, 40, 80)
-MIN_COSINE = 0.5
+MIN_HELD = 0.65
 MIN_COMMON = 0.7
 ANSWER_WORDS = 6
 MIN_ANSWER = 0.5
 # Text whose windows are held as vectors at one time, beside the last document's rest.
 PORTION_BYTES = 1 << 20
 REMEMBERED_WORDS = 200_000
+SUMMED_TERMS = 4096
 _EDGES = string.punctuation + "“”«»„’‘…–—"
 
 
@@ -95,7 +102,8 @@ def latent_terms(passages: DataFrame, weights: np.ndarray, rank: int, rounds: in
     """A latent vector for each term, from a randomised SVD of the TF-IDF matrix of ``passages`` (column ``terms``, array<int>).
 
     The matrix stays distributed: every round multiplies its parts with a thin
-    basis and adds up the products, of terms x rank numbers each.
+    basis and adds up the products on the executors, some terms at a time. One sum of
+    terms x rank numbers reaches the driver.
     """
     parts = passages.select("terms").repartition(8).persist()
 
@@ -112,9 +120,16 @@ def latent_terms(passages: DataFrame, weights: np.ndarray, rank: int, rounds: in
                         total += np.outer(projected, projected)
                     else:
                         total[terms] += np.outer(values, projected)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+            for first in range(0, len(total), SUMMED_TERMS):
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([total[first : first + SUMMED_TERMS].tobytes()])], ["first", "total"])
 
-        return sum(np.frombuffer(r["total"]) for r in parts.mapInArrow(multiply, "total binary").collect()).reshape(-1, basis.shape[1])
+        def add(products: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(product.as_py()) for product in products["total"])
+            return pa.table({"first": products["first"][:1], "total": [total.tobytes()]})
+
+        schema = "first long, total binary"
+        sums = parts.mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema).collect()
+        return np.concatenate([np.frombuffer(row["total"]) for row in sorted(sums)]).reshape(-1, basis.shape[1])
 
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(weights), min(rank + 8, len(weights)))))[0]
     for _ in range(rounds):
@@ -147,18 +162,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str =
     weights = np.log((1 + frequency[-1]) / (1 + np.append(frequency[:-1], 0)))
     numbered = [[terms[word] for word in found] for _, found in items]
     passages = spark.createDataFrame([(found,) for found in numbered], "terms array<int>")
-    latent = np.zeros((other + 2, min(LATENT, other)), np.float32)
-    latent[:other] = weights[:other, None] * latent_terms(passages, weights[:other], latent.shape[1])
+    rank = min(max(LATENT, len(items) // ITEMS_PER_DIMENSION), MAX_LATENT, max(1, LATENT_NUMBERS // other), other)
+    latent = np.zeros((other + 2, rank), np.float32)  # Words that no item has and the padding between documents weigh nothing.
+    latent[:other] = weights[:other, None] * latent_terms(passages, weights[:other], rank)
     sums = np.array([latent[found].sum(0) for found in numbered])
-    lengths = np.linalg.norm(sums, axis=1)
-    # Words that no item has lengthen a window as much as an item's words do on average; the last entry pads documents.
-    foreign = np.zeros(other + 2, np.float32)
-    foreign[other] = np.mean(lengths**2 / [len(found) for found in numbered])
+    # A window's product with one of these is its cosine with the item, times how much longer its vector is: the share of the item that it holds.
+    sums /= np.maximum((sums**2).sum(1, keepdims=True), 1e-12)
     by_window = {}
     for size in WINDOWS:
         longest = size * 3 // 4 if size < WINDOWS[-1] else np.inf
         members = [k for k, found in enumerate(numbered) if size * 3 // 8 < len(found) <= longest or (size == WINDOWS[0] and len(found) <= longest)]
-        by_window[size] = members, sums[members] / np.maximum(lengths[members, None], 1e-6)
+        by_window[size] = members, sums[members]
     keys = [key for key, _ in items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,16 +192,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str =
         for at, doc in zip(first, ids):
             line[at * BLOCK : at * BLOCK + len(doc)] = doc
         line = line.reshape(-1, BLOCK)
-        sums = np.concatenate([latent[part].sum(1) for part in np.array_split(line, len(line) // 20_000 + 1)])
-        extra, found = foreign[line].sum(1, keepdims=True), {}
+        sums, found = np.concatenate([latent[part].sum(1) for part in np.array_split(line, len(line) * rank // 1_000_000 + 1)]), {}
         for size, (members, queries) in by_window.items():
             half = size // BLOCK // 2
             if half > 1:
-                sums, extra = (v[: len(v) // 2 * 2].reshape(len(v) // 2, 2, -1).sum(1) for v in (sums, extra))
+                sums = sums[: len(sums) // 2 * 2].reshape(len(sums) // 2, 2, -1).sum(1)
             windows = sums[:-1] + sums[1:]
-            norms = np.sqrt((windows**2).sum(1) + (extra[:-1] + extra[1:]).ravel())
-            for part in range(0, len(windows) if members else 0, 20_000):
-                near = windows[part : part + 20_000] @ queries.T >= MIN_COSINE * np.maximum(norms[part : part + 20_000, None], 1e-6)
+            step = max(1, 4_000_000 // max(1, len(members)))
+            for part in range(0, len(windows) if members else 0, step):
+                near = windows[part : part + step] @ queries.T >= MIN_HELD
                 for window, q in zip(*np.nonzero(near)):
                     start, k = (part + int(window)) * half, members[q]
                     for d in range(np.searchsorted(first, start, "right") - 1, len(ids)):
