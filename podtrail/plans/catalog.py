@@ -21,6 +21,7 @@ from podtrail.operators import (
     labels,
     linking,
     outcomes,
+    patterns,
     pods,
     readings,
     reconcile,
@@ -445,3 +446,8 @@ def ingest_pod_records(spark: SparkSession, base: str) -> DataFrame:
 def table_round_trip(spark: SparkSession, base: str) -> DataFrame:
     results = list(jobs.round_trip(spark, _deletions(spark, base), fresh_location(spark, "round_trip")))
     return spark.createDataFrame(results, "format string, rows long, same boolean")
+
+
+def phase_pattern_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Every time a running pod was lost from sight and came back: Running, other phases, Running again."""
+    return patterns.phase_interruptions(_obs(spark, base), "Running", "Running", ["Failed", "Succeeded"])
