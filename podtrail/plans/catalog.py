@@ -16,6 +16,7 @@ from podtrail.operators import (
     causes,
     deletions,
     diagnostics,
+    event_log,
     followups,
     history,
     labels,
@@ -25,6 +26,7 @@ from podtrail.operators import (
     pods,
     readings,
     reconcile,
+    record_fields,
     replay,
     requests,
     runs,
@@ -448,6 +450,15 @@ def table_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(results, "format string, rows long, same boolean")
 
 
+def run_event_log_job(spark: SparkSession, base: str) -> DataFrame:
+    log = event_log.run_event_log(_obs(spark, base), _requests(spark, base), load(spark, base, "pod_lifetimes"), _deletions(spark, base))
+    return _written(spark, "run_event_log", log)
+
+
+def payload_fields_report(spark: SparkSession, base: str) -> DataFrame:
+    return record_fields.payload_fields(load(spark, base, "pod_records_raw"))
+
+
 def phase_pattern_matches(spark: SparkSession, base: str) -> DataFrame:
     """Every time a running pod was lost from sight and came back: Running, other phases, Running again."""
     return patterns.phase_interruptions(_obs(spark, base), "Running", "Running", ["Failed", "Succeeded"])
