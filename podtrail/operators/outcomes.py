@@ -221,7 +221,7 @@ def outcome_snapshot_diff(obs: DataFrame, cutoff: str, timeout_s: float = DEFAUL
     ).where(F.col("change").isNotNull())
 
 
-def _earliest_non_null(column: str) -> Column:
+def earliest_non_null(column: str) -> Column:
     value = F.col(column)
     return F.when(value.isNotNull(), F.struct("observed_at", "obs_id", value))
 
@@ -246,8 +246,8 @@ def run_facts(
                 "run_id",
                 "wait_started_at",
                 "observed_at",
-                _earliest_non_null("namespace").alias("_namespace"),
-                _earliest_non_null("name").alias("_name"),
+                earliest_non_null("namespace").alias("_namespace"),
+                earliest_non_null("name").alias("_name"),
             ),
             with_detail=False,
             described=described,

@@ -1,18 +1,7 @@
-"""Live alerts on runs that have not started in time, raised by the clock of all runs.
-
-A run that went silent sends nothing that could raise its own alert. The clock is therefore
-the latest reading of any run. Spark keeps each run's earliest times as streaming state,
-without a watermark, so no reading is ever too late. What remains is a table of the runs that
-have not started in time so far: every micro-batch compares it with the clock, merges
-the runs that changed, and logs the alerts that this raises, updates or withdraws.
-
-The table and the clock are kept for the last two batches. A batch that is replayed after a failure finds its
-predecessor's beside its own and writes the same alerts again under the same batch id.
-"""
+"""Live alerts on runs that have not started in time, also when their own readings have stopped."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,16 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from podtrail.functions.statuses import has_fatal_waiting
 from podtrail.functions.time import seconds_to_micros
 from podtrail.schemas import DEFAULT_STARTUP_TIMEOUT_S, PENDING
-from podtrail.sources.tables import read_table, write_table
-
-RAISED = "RAISED"
-UPDATED = "UPDATED"
-WITHDRAWN = "WITHDRAWN"
+from podtrail.streaming.alerts import alert_log, standing_alerts, start_alerts
 
-_WAITING = [T.StructField("run_id", T.LongType()), T.StructField("deadline", T.TimestampType()), T.StructField("settled_at", T.TimestampType())]
-_KEPT = T.StructType([*_WAITING, T.StructField("late", T.BooleanType()), T.StructField("overdue", T.BooleanType()), T.StructField("change", T.StringType())])
-_CLOCK = T.StructType([T.StructField("micros", T.LongType()), T.StructField("batch_id", T.LongType())])
-ALERTS = T.StructType([*_WAITING, T.StructField("change", T.StringType()), T.StructField("batch_id", T.LongType())])
+_WAITING = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("deadline", T.TimestampType()), T.StructField("settled_at", T.TimestampType())])
+ALERTS = alert_log(_WAITING)
 
 
 def startup_times(readings: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
@@ -45,71 +28,14 @@ def startup_times(readings: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOU
     return seen.groupBy("run_id").agg(deadline.alias("deadline"), F.min("settled_at").alias("settled_at"), F.max("observed_at").alias("seen_at"))
 
 
-def judged(known: DataFrame, changed: DataFrame, clock_micros: int) -> DataFrame:
-    """The runs of ``known`` with those of ``changed`` merged in, and what each one's alert does at this clock.
-
-    ``late`` runs have not settled by their deadline, ``overdue`` ones are also past it; ``change`` is
-    RAISED, UPDATED or WITHDRAWN, or null if the alert stays as it is. Other runs are left out.
-    """
-    old, new = (df.select(F.struct(*df.columns).alias(name), F.col("run_id").alias(f"{name}_id")) for df, name in ((known, "old"), (changed, "new")))
-    now = F.coalesce(F.when(F.col("new_id").isNotNull(), F.struct(*[F.col(f"new.{f.name}") for f in _WAITING])), F.struct(*[F.col(f"old.{f.name}") for f in _WAITING]))
-    merged = old.join(new, F.col("old_id") == F.col("new_id"), "full").select("old", now.alias("now")).select("old", "now.*")
-    late = ~F.coalesce(F.col("settled_at") <= F.col("deadline"), F.lit(False))
-    merged = merged.withColumn("late", late).withColumn("overdue", F.col("late") & (F.unix_micros("deadline") < F.lit(clock_micros)))
-    before = F.coalesce(F.col("old.overdue"), F.lit(False))
-    same = F.col("old.deadline").eqNullSafe(F.col("deadline")) & F.col("old.settled_at").eqNullSafe(F.col("settled_at"))
-    change = (
-        F.when(F.col("overdue") & ~before, F.lit(RAISED))
-        .when(~F.col("overdue") & before, F.lit(WITHDRAWN))
-        .when(F.col("overdue") & ~same, F.lit(UPDATED))
-    )
-    return merged.withColumn("change", change).where(F.col("late") | F.col("change").isNotNull()).select(*_KEPT.fieldNames())
-
-
-def _earlier(spark: SparkSession, state_uri: str, batch_id: int) -> tuple[DataFrame, int | None]:
-    """The late runs and the clock after the batch before this one; only the first batch has none before it."""
-    if batch_id == 0:
-        return spark.createDataFrame([], _KEPT), None
-    slot = (batch_id - 1) % 2
-    entry = read_table(spark, f"{state_uri}/clock/{slot}", "parquet", _CLOCK).where(F.col("batch_id") == batch_id - 1).first()
-    if entry is None:
-        raise ValueError(f"{state_uri} does not hold the state after batch {batch_id - 1}; without it alerts would be lost")
-    return read_table(spark, f"{state_uri}/runs/{slot}", "parquet", _KEPT).where("late"), entry["micros"]
-
-
 def start_overdue_alerts(
     readings: DataFrame, alerts_uri: str, state_uri: str, checkpoint_uri: str, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S
 ) -> StreamingQuery:
     """Start logging to ``alerts_uri`` which runs of a reading stream are overdue to start; see :func:`overdue_runs`."""
-    spark = readings.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        known, clock = _earlier(spark, state_uri, batch_id)
-        # Read twice: for the clock and for the merge.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            latest = batch.agg(F.max(F.unix_micros("seen_at")).alias("micros")).first()["micros"]
-            clock = max(m for m in (clock, latest, -(2**63)) if m is not None)
-            runs = f"{state_uri}/runs/{batch_id % 2}"
-            write_table(judged(known, batch, clock), runs)
-        finally:
-            batch.unpersist()
-        changes = read_table(spark, runs, "parquet", _KEPT).where(F.col("change").isNotNull())
-        changes = changes.select("run_id", "deadline", "settled_at", "change", F.lit(batch_id).cast("long").alias("batch_id"))
-        write_table(changes, alerts_uri, partition_by=["batch_id"], partitionOverwriteMode="dynamic")
-        write_table(spark.createDataFrame([(clock, batch_id)], _CLOCK), f"{state_uri}/clock/{batch_id % 2}")
-
-    return (
-        startup_times(readings, timeout_s)
-        .writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint_uri)
-        .start()
-    )
+    unsettled = ~F.coalesce(F.col("settled_at") <= F.col("deadline"), F.lit(False))
+    return start_alerts(startup_times(readings, timeout_s), _WAITING, _WAITING, unsettled, alerts_uri, state_uri, checkpoint_uri)
 
 
 def overdue_runs(spark: SparkSession, alerts_uri: str) -> DataFrame:
-    """(run_id, deadline, settled_at) of the runs whose alert stands: the last word on each run in the log."""
-    latest = F.max_by(F.struct("change", "deadline", "settled_at"), "batch_id")
-    last = read_table(spark, alerts_uri, "parquet", ALERTS).groupBy("run_id").agg(latest.alias("last")).select("run_id", "last.*")
-    return last.where(F.col("change") != WITHDRAWN).select("run_id", "deadline", "settled_at")
+    """(run_id, deadline, settled_at) of the runs whose alert stands."""
+    return standing_alerts(spark, alerts_uri, _WAITING)
