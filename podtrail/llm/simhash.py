@@ -11,7 +11,7 @@ fingerprint has few possible partners at so small a distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -27,6 +27,8 @@ from podtrail.workspace import materialized
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 MAX_GROUP = 200_000
+# Pairs of trie nodes that a task expands at a time.
+NODE_PAIRS = 250_000
 _BYTE_LANES = np.uint64(0x0101010101010101)
 
 
@@ -57,46 +59,51 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return hashed(text)
 
 
-def trie_pairs(prints: np.ndarray, roots: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs in ``prints`` (uint64) that differ in at most ``max_bits`` bits.
+def trie_pairs(prints: np.ndarray, roots: np.ndarray, max_bits: int, at_once: int = NODE_PAIRS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs in ``prints`` (uint64) that differ in at most ``max_bits`` bits, in portions.
 
     ``roots`` has a row (start, end, start, end) for each pair of tries to join;
     prints are distinct and ascending within a trie. A trie paired with itself
-    yields each pair once. All node pairs of one depth are expanded at a time.
+    yields each pair once. Node pairs of one depth are expanded together, ``at_once``
+    at a time; the others wait, so memory is bounded by depth and not by how many there are.
     """
-    a0, a1, b0, b1 = roots.T
-    errors, left, right = np.zeros(len(roots), np.int64), [], []
-    for bit in range(63, -2, -1):
+    waiting = [(63, (*roots.T, np.zeros(len(roots), np.int64)))]
+    while waiting:
+        bit, nodes = waiting.pop()
+        if len(nodes[0]) > at_once:
+            waiting += [(bit, tuple(v[at_once:] for v in nodes)), (bit, tuple(v[:at_once] for v in nodes))]
+            continue
+        a0, a1, b0, b1, _ = nodes
         leaves = (a1 - a0 == 1) & (b1 - b0 == 1)
         x, y = a0[leaves], b0[leaves]
         near = (x != y) & (np.bitwise_count(prints[x] ^ prints[y]) <= max_bits)
-        left.append(x[near])
-        right.append(y[near])
-        a0, a1, b0, b1, errors = (v[~leaves] for v in (a0, a1, b0, b1, errors))
+        if near.any():
+            yield x[near], y[near]
+        a0, a1, b0, b1, errors = (v[~leaves] for v in nodes)
         if bit < 0 or not len(a0):
-            break
+            continue
         ones = np.concatenate([[0], np.cumsum((prints >> np.uint64(bit)) & np.uint64(1))]).astype(np.int64)
         am, bm, apart = a1 - ones[a1] + ones[a0], b1 - ones[b1] + ones[b0], a0 != b0
         children = [(a0, am, b0, bm, errors), (am, a1, bm, b1, errors), (a0, am, bm, b1, errors + 1)]
         children.append(tuple(v[apart] for v in (am, a1, b0, bm, errors + 1)))
         a0, a1, b0, b1, errors = (np.concatenate(v) for v in zip(*children))
         alive = (a0 < a1) & (b0 < b1) & (errors <= max_bits)
-        a0, a1, b0, b1, errors = (v[alive] for v in (a0, a1, b0, b1, errors))
-    return np.concatenate(left), np.concatenate(right)
+        waiting.append((bit - 1, tuple(v[alive] for v in (a0, a1, b0, b1, errors))))
 
 
-def _stars(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _stars(ids: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The pairs' connected groups as links from each member to one of them; fewer rows, the same groups."""
     label = np.arange(len(ids))
-    while True:
-        low = np.minimum(label[left], label[right])
-        before = label.copy()
-        for side in (left, right):
-            np.minimum.at(label, label[side], low)
-            np.minimum.at(label, side, low)
-        label = label[label]
-        if (label == before).all():
-            break
+    for left, right in pairs:
+        while True:
+            low = np.minimum(label[left], label[right])
+            before = label.copy()
+            for side in (left, right):
+                np.minimum.at(label, label[side], low)
+                np.minimum.at(label, side, low)
+            label = label[label]
+            if (label == before).all():
+                break
     members = np.flatnonzero(label != np.arange(len(ids)))
     return ids[members], ids[label[members]]
 
@@ -115,7 +122,7 @@ def _join_units(batches: Iterator[pa.RecordBatch], max_bits: int, at_once: int)
         itself = unit[starts, 2] == unit[starts, 3]
         other = np.flatnonzero(~new_unit[starts])
         roots = np.concatenate([np.column_stack([tries[itself], tries[itself]]), np.column_stack([tries[other - 1], tries[other]])])
-        a, b = _stars(ids, *trie_pairs(prints, roots, max_bits))
+        a, b = _stars(ids, trie_pairs(prints, roots, max_bits))
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     held = np.empty((0, 7), np.int64)

@@ -84,12 +84,13 @@ def test_round_trip_and_token_files(spark, tokenizer, tmp_path):
         at += len(ids)
 
 
-def test_trie_join_finds_all_near_pairs():
+@pytest.mark.parametrize("at_once", [simhash.NODE_PAIRS, 7])
+def test_trie_join_finds_all_near_pairs(at_once):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 30, np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (6, 30)).astype(np.uint64)
     prints = np.unique(np.concatenate([base, *(base ^ f for f in flips), *(base ^ flips[0] ^ f for f in flips[1:])]))
-    a, b = simhash.trie_pairs(prints, np.array([[0, len(prints)] * 2]), 2)
+    a, b = (np.concatenate(side) for side in zip(*simhash.trie_pairs(prints, np.array([[0, len(prints)] * 2]), 2, at_once)))
     want = {(i, j) for i in range(len(prints)) for j in range(i + 1, len(prints)) if int(prints[i] ^ prints[j]).bit_count() <= 2}
     assert len(a) == len(want) and {tuple(sorted(p)) for p in zip(a.tolist(), b.tolist())} == want
 
