@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from podtrail.operators.labels import with_fingerprint
 from podtrail.schemas import AMBIGUOUS, ATTACH, CREATE, FINISHED_OUTCOMES, POD_ID_LABEL
 
+REQUESTS_PER_PORTION = 1000
+
 
 def _pod_side(pods: DataFrame, *keep: str) -> DataFrame:
     return pods.select(
@@ -73,11 +75,22 @@ def match_pods(requests: DataFrame, pods: DataFrame) -> DataFrame:
 
     Pods without a stored pod id (executors, relabelled pods) never match;
     the stored id is compared as is. Pod phase and age do not matter.
+
+    Pods are tested once per distinct label set. A set that many requests share has as many pairs as its
+    requests times its pods, so its requests are dealt into portions and each portion meets the pods in a group of its own.
     """
-    req = _requests_with_fingerprint(requests).select("request_id", "namespace", "fingerprint", "labels")
-    return req.join(_pod_side(pods), _match_condition(), "inner").select(
-        "request_id", F.col("_pod_run_id").alias("run_id"), F.col("_pod_name").alias("name")
+    req = with_label_set(requests).select("request_id", "namespace", "fingerprint", "labels", "label_set")
+    crowded = req.groupBy("label_set").agg(F.ceil(F.count("*") / REQUESTS_PER_PORTION).alias("portions")).where(F.col("portions") > 1)
+    portions = F.coalesce("portions", F.lit(1))
+    asked = req.join(crowded, "label_set", "left").select(
+        "request_id", "label_set", F.pmod(F.xxhash64("request_id"), portions).alias("portion")
+    )
+    found = pods_of_label_sets(req, pods).join(crowded, "label_set", "left").select(
+        "label_set", "run_id", "name", F.explode(F.sequence(F.lit(0).cast("long"), portions - 1)).alias("portion")
     )
+    # With a fixed number, partitions that are small before the join but hold many pairs are not merged into one task.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return asked.repartition(tasks, "label_set", "portion").join(found, ["label_set", "portion"]).select("request_id", "run_id", "name")
 
 
 def plan_submissions(requests: DataFrame, pods: DataFrame) -> DataFrame:

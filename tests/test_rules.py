@@ -96,6 +96,22 @@ def test_match_needs_namespace_id_and_every_label(spark):
     assert plan == {1: (2, "AMBIGUOUS", None), 2: (0, "CREATE", None)}
 
 
+def test_pairs_of_one_label_set_are_spread_over_tasks(spark):
+    n = 5000
+    req = with_fingerprint(_request(spark, [(i, "app", "ns", None) for i in range(n)]))
+    labels = req.first().labels
+    pods = spark.createDataFrame([(i, "ns", f"app-{i}", labels, T0) for i in range(3)], PODS)
+    pairs = match_pods(req, pods).withColumn("task", F.spark_partition_id())
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = pairs.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sorted((r.request_id, r.run_id) for r in found) == [(i, j) for i in range(n) for j in range(3)]
+    assert len({r.task for r in found}) > 1
+
+
 def _status(name, waiting=None, terminated=None, restarts=0):
     return (name, restarts, (waiting, terminated))
 
