@@ -76,31 +76,25 @@ def running(
     # results move; a sum over de-duplicated rows needs the de-duplicated input.
     summary_input = d if (distinct_on and how == "sum") else raw.withColumn("_value", value)
 
-    row_window = Window.partitionBy("_group", "_bucket").orderBy(*order)
-    bucket_window = Window.partitionBy("_c_group").orderBy("_c_bucket")
-    if frame == "before":
-        row_window = row_window.rowsBetween(Window.unboundedPreceding, -1)
-        bucket_window = bucket_window.rowsBetween(Window.unboundedPreceding, -1)
-    elif frame == "upto":
-        row_window = row_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bucket_window = bucket_window.rowsBetween(Window.unboundedPreceding, -1)
-    elif frame == "after":
-        row_window = row_window.rowsBetween(1, Window.unboundedFollowing)
-        bucket_window = bucket_window.rowsBetween(1, Window.unboundedFollowing)
-    else:
+    if frame not in ("before", "upto", "after"):
         raise ValueError(f"unknown frame {frame!r}")
+    # The rows after a row are those before it in reverse order. Spark adds up a frame that starts at the
+    # first row as it goes, but computes one that ends at the last row anew for every row.
+    ordered_by, buckets_by = [F.col(c) if isinstance(c, str) else c for c in order], F.col("_c_bucket")
+    if frame == "after":
+        ordered_by, buckets_by = [c.desc() for c in ordered_by], buckets_by.desc()
+    ordered = Window.partitionBy("_group", "_bucket").orderBy(*ordered_by)
+    row_window = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow if frame == "upto" else -1)
+    bucket_window = Window.partitionBy("_c_group").orderBy(buckets_by).rowsBetween(Window.unboundedPreceding, -1)
 
     local = d.withColumn("_local", agg("_value").over(row_window))
     if copies_in_window:
-        # Copies tie on the whole order, so they are adjacent. "before" keeps the
-        # first copy (its window holds no copy of itself), "after" the last one,
-        # and "upto" either. Same partitioning and order, so no extra sort.
-        ordered = Window.partitionBy("_group", "_bucket").orderBy(*order)
-        near = F.lead if frame == "after" else F.lag
+        # Copies tie on the whole order, so they are adjacent. The first one is
+        # kept: its window holds no copy of itself. Same partitioning and order, so no extra sort.
         same = F.lit(True)
         for c in distinct_on:
-            same = same & near(F.col(c)).over(ordered).eqNullSafe(F.col(c))
-        has_neighbour = near(F.lit(1)).over(ordered).isNotNull()
+            same = same & F.lag(F.col(c)).over(ordered).eqNullSafe(F.col(c))
+        has_neighbour = F.lag(F.lit(1)).over(ordered).isNotNull()
         local = local.withColumn("_copy", has_neighbour & same).where(~F.col("_copy")).drop("_copy")
     carry = (
         summary_input.groupBy(F.col("_group").alias("_c_group"), F.col("_bucket").alias("_c_bucket"))

@@ -53,3 +53,12 @@ def test_running_matches_brute_force(spark, how, frame, copies):
         (r.k, r.t, r.id, None if r.r is None else int(r.r)) for r in got.select("k", "t", "id", "r").collect()
     )
     assert result == _expected(rows, how, frame)
+
+
+def test_rows_after_are_read_once(spark):
+    """A frame that ends at the last row is computed anew for every row: 60,000 rows of one bucket took minutes."""
+    n = 60_000
+    df = spark.range(n).select(F.lit("a").alias("k"), F.timestamp_seconds(F.lit(0)).alias("t"), "id")
+    got = running(df, ["k"], ["t", "id"], time_bucket("t", 1800.0), F.col("id"), "min", "after", "r")
+    assert "unboundedfollowing" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert got.where(F.col("r") == F.col("id") + 1).count() == n - 1
