@@ -11,6 +11,8 @@ run) is pre-aggregated in every input task instead of landing whole in one.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from podtrail.schemas import (
 )
 
 _FATAL = "_fatal_detail"
+# More than there are bigint values.
+ID_RANGE = Decimal(2 * 10**19)
 
 
 def _startup_code(timeout_s: float) -> Column:
@@ -226,10 +230,46 @@ def earliest_non_null(column: str) -> Column:
     return F.when(value.isNotNull(), F.struct("observed_at", "obs_id", value))
 
 
+def _alike_readings(obs: DataFrame, timeout_s: float, described: tuple[Column, Column] | None) -> DataFrame:
+    """A run's readings that say the same, as one row with the candidates of the earliest of them.
+
+    A run has few such rows. Everything aggregated here has a fixed width, so Spark keeps one entry per row of
+    the result and need not sort the readings of an input split, as it does for a minimum of structs.
+    """
+    start, end = F.col("_start"), F.col("_end")
+    read = with_decisions(
+        obs, timeout_s, ("run_id", "wait_started_at", "observed_at", "obs_id", "namespace", "name"), with_detail=False, described=described
+    )
+    # The time and the id as one number in the order of the pair: the factor leaves room for every id.
+    place = F.coalesce(F.unix_micros("observed_at"), F.lit(0)).cast("decimal(19,0)") * F.lit(ID_RANGE)
+    said = {
+        "verdict": start["verdict"], "start_detail": start["detail"], "phase": end["phase"], "failed": end["failed"], "end_detail": end["detail"],
+        "timed": F.col("observed_at").isNotNull(), "numbered": F.col("obs_id").isNotNull(),
+    }
+    alike = read.groupBy("run_id", "namespace", "name", *[c.alias(n) for n, c in said.items()]).agg(
+        F.min("wait_started_at").alias("wait_started_at"),
+        F.min("observed_at").alias("observed_at"),
+        F.max("observed_at").alias("last_seen"),
+        F.min(place + F.coalesce("obs_id", F.lit(0)).cast("decimal(19,0)")).alias("place"),
+    )
+    alike = alike.withColumn("obs_id", F.when(F.col("numbered"), (F.col("place") - place).cast("long")))
+    decided = ["observed_at", "obs_id"]
+    return alike.select(
+        "run_id",
+        "wait_started_at",
+        F.col("observed_at").alias("first_seen"),
+        "last_seen",
+        earliest_non_null("namespace").alias("_namespace"),
+        earliest_non_null("name").alias("_name"),
+        F.when(F.col("verdict").isNotNull(), F.struct(*decided, "verdict", F.col("start_detail").alias("detail"))).alias("_start"),
+        F.when(F.col("failed").isNotNull(), F.struct(*decided, "phase", "failed", F.col("end_detail").alias("detail"))).alias("_end"),
+    )
+
+
 def run_facts(
     obs: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S, described: tuple[Column, Column] | None = None
 ) -> DataFrame:
-    """Everything per run in one aggregation: where it ran, when it was seen and how it ended.
+    """Everything per run from one pass over the readings: where it ran, when it was seen and how it ended.
 
     Columns: run_id, namespace and name (the non-null values of the earliest
     reading having each), wait_started_at (least), first_seen, last_seen,
@@ -239,26 +279,14 @@ def run_facts(
     """
     start, end = F.col("_start"), F.col("_end")
     return (
-        with_decisions(
-            obs,
-            timeout_s,
-            keep=(
-                "run_id",
-                "wait_started_at",
-                "observed_at",
-                earliest_non_null("namespace").alias("_namespace"),
-                earliest_non_null("name").alias("_name"),
-            ),
-            with_detail=False,
-            described=described,
-        )
+        _alike_readings(obs, timeout_s, described)
         .groupBy("run_id")
         .agg(
             F.min("_namespace")["namespace"].alias("namespace"),
             F.min("_name")["name"].alias("name"),
             F.min("wait_started_at").alias("wait_started_at"),
-            F.min("observed_at").alias("first_seen"),
-            F.max("observed_at").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
             startup_aggregate(),
             completion_aggregate(),
         )

@@ -1,7 +1,10 @@
 """Physical plans: no Python UDFs, equi-joins for matching, one shuffle for outcomes."""
 
+import re
+
 import pytest
 
+from podtrail.operators import runs
 from podtrail.plans import catalog
 
 
@@ -37,3 +40,18 @@ def test_run_outcomes_has_one_shuffle(spark, sf0001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1
     assert "pod_observations" in plan
+
+
+@pytest.mark.parametrize("name", [
+    "failure_causes_job",
+])
+def test_readings_are_aggregated_without_a_sort(spark, sf0001, name, monkeypatch):
+    # Nothing is stored on the way, so the plan reaches down to the readings.
+    monkeypatch.setattr(runs, "materialized", lambda df: df)
+    monkeypatch.setattr(catalog, "_written", lambda spark, name, report, *partition_by: report)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(catalog, name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert re.findall(r"(\w+)Aggregate\(", plan.split("FileScan")[0])[-1] == "Hash"

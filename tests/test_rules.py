@@ -12,7 +12,7 @@ from podtrail.functions.naming import is_valid_name
 from podtrail.functions.quantities import parse_quantity
 from podtrail.operators.diagnostics import with_exit_failures, with_fatal_waiting
 from podtrail.operators.labels import with_fingerprint, with_run_labels, with_selector
-from podtrail.operators.outcomes import completion_verdicts, run_outcomes, startup_verdicts
+from podtrail.operators.outcomes import completion_verdicts, run_facts, run_outcomes, startup_verdicts
 from podtrail.operators.reconcile import match_pods, plan_submissions
 from podtrail.schemas import LABELS, POD_OBSERVATIONS, PODS, RUN_REQUESTS
 
@@ -261,3 +261,22 @@ def test_executor_reports(spark):
     per_app = {(r.namespace, r.application_name): (r.executors, r.has_driver) for r in executors_per_application(pods).collect()}
     assert per_app == {("ns", "x"): (1, True), ("ns", "y"): (1, False), ("ns", None): (1, False), ("other", "x"): (1, False)}
     assert sorted(r.run_id for r in orphan_executor_pods(pods).collect()) == [3, 4, 5]
+
+
+def test_run_facts_take_the_earliest_reading_by_time_and_id(spark):
+    """Readings at one instant are told apart by their ids, whatever their sign and size."""
+    ids = [-(2**63), -7, 0, 7, 2**63 - 1]
+    phases = ["Failed", "Succeeded", "Running", None, "Pending"]
+    rows = [
+        (run, T0, T0 + dt.timedelta(microseconds=i // 3), ids[i], f"app-{i}" if i != run else None, phases[(i + run) % 5])
+        for run in range(5) for i in range(5)
+    ]
+    read = spark.createDataFrame(rows, "run_id long, wait_started_at timestamp, observed_at timestamp, obs_id long, name string, phase string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in POD_OBSERVATIONS.fields if f.name not in read.columns]
+    obs = read.select("*", *missing)
+    facts = {r.run_id: r for r in run_facts(obs).collect()}
+    assert {k: (r.outcome, r.decided_at) for k, r in facts.items()} == {r.run_id: (r.outcome, r.decided_at) for r in run_outcomes(obs).collect()}
+    for run in range(5):
+        assert facts[run].name == ("app-1" if run == 0 else "app-0")
+        assert facts[run].started_obs_id == next(ids[i] for i in range(5) if phases[(i + run) % 5] != "Pending")
+        assert facts[run].completed_obs_id == next(ids[i] for i in range(5) if phases[(i + run) % 5] in ("Failed", "Succeeded"))
