@@ -213,23 +213,30 @@ QUALITY_CHECKS = (
 
 def observation_quality_report(obs: DataFrame) -> DataFrame:
     """One row per data-quality check with the number of readings failing it (copies for copy_rows)."""
-    per_reading = obs.groupBy("obs_id").agg(
-        (F.count("*") - 1).alias("copies"),
-        F.first("run_id").alias("run_id"),
-        F.first("namespace").isNull().alias("null_namespace"),
-        F.first("name").isNull().alias("null_name"),
-        F.first("phase").alias("phase"),
-        (F.first("observed_at") < F.first("wait_started_at")).alias("before_wait"),
-        F.first("container_statuses").isNull().alias("null_status_list"),
-        F.first("wait_started_at").alias("wait_started_at"),
+    # Copies are equal, so any aggregate gives their value. All values have a fixed width and are read from rows
+    # dealt by reading, so a task holds its share of the readings in a hash table instead of sorting an input split.
+    checked = obs.select(
+        "obs_id",
+        "run_id",
+        "wait_started_at",
+        F.col("namespace").isNull().alias("null_namespace"),
+        F.col("name").isNull().alias("null_name"),
+        F.col("phase").isNull().alias("null_phase"),
+        F.coalesce(~F.col("phase").isin(*KNOWN_PHASES), F.lit(False)).alias("unknown_phase"),
+        (F.col("observed_at") < F.col("wait_started_at")).alias("before_wait"),
+        F.col("container_statuses").isNull().alias("null_status_list"),
+    )
+    tasks = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_reading = checked.repartition(tasks, "obs_id").groupBy("obs_id").agg(
+        (F.count("*") - 1).alias("copies"), *[F.max(c).alias(c) for c in checked.columns if c != "obs_id"]
     )
     flag = lambda c: F.sum(F.col(c).cast("long"))
     per_run = per_reading.groupBy("run_id").agg(
         F.sum("copies").alias("copy_rows"),
         flag("null_namespace").alias("null_namespace"),
         flag("null_name").alias("null_name"),
-        F.count(F.when(F.col("phase").isNull(), 1)).alias("null_phase"),
-        F.count(F.when(F.col("phase").isNotNull() & ~F.col("phase").isin(*KNOWN_PHASES), 1)).alias("unknown_phase"),
+        flag("null_phase").alias("null_phase"),
+        flag("unknown_phase").alias("unknown_phase"),
         flag("before_wait").alias("before_wait"),
         flag("null_status_list").alias("null_status_list"),
         F.when(F.min("wait_started_at") != F.max("wait_started_at"), F.count("*")).otherwise(0).alias("wait_start_varies"),
