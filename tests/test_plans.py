@@ -48,6 +48,7 @@ def test_run_outcomes_has_one_shuffle(spark, sf0001):
     "time_to_recovery",
     "observation_quality_report",
     "outcomes_by_application",
+    "top_failing_applications",
 ])
 def test_readings_are_aggregated_without_a_sort(spark, sf0001, name, monkeypatch):
     # Nothing is stored on the way, so the plan reaches down to the readings.
