@@ -9,8 +9,9 @@ Two Structured Streaming queries:
    with newer ones; this stage applies the rule exactly, per reading, inside
    ``foreachBatch``: the running maximum within the batch comes from the
    bucketed ordered scan, the maximum of earlier batches from a log of two
-   entries kept next to the checkpoint. Accepted readings are written per batch id,
-   so a replayed batch overwrites its own output (exactly once).
+   entries kept next to the checkpoint. Of every accepted reading it writes what
+   the outcome rules take from it, so the long status lists are not stored again.
+   They are written per batch id, so a replayed batch overwrites its own output (exactly once).
 2. **Sessions** (:func:`session_outcomes`). The accepted readings are read as
    a file stream, watermarked on observed_at, grouped by
    ``session_window(observed_at, gap)`` per run with the same aggregates as
@@ -41,28 +42,49 @@ FLUSH_RUN_ID = -(2**63)
 FLUSH_BATCH_ID = 2**62
 _INGEST_BUCKET_S = 1.0
 _LOG = T.StructType([T.StructField("max_observed_micros", T.LongType()), T.StructField("batch_id", T.LongType())])
-ACCEPTED = T.StructType([*POD_OBSERVATIONS.fields, T.StructField("batch_id", T.LongType())])
 
 
 def _interval_micros(spark: SparkSession, interval: str) -> int:
     return spark.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL {interval}) AS m").first()["m"]
 
 
-def accept_on_time(batch: DataFrame, earlier_max: int | None, delay_micros: int) -> DataFrame:
-    """Readings of one batch that are not late, given the largest observed_at of earlier batches in microseconds.
+def _decided(readings: DataFrame, timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S) -> DataFrame:
+    return with_decisions(readings, timeout_s, keep=("run_id", "observed_at"))
 
-    Readings with equal ingested_at do not count as earlier than each other.
-    """
-    per_instant = batch.groupBy("ingested_at").agg(F.max("observed_at").alias("_m"))
+
+def _accepted_schema(spark: SparkSession) -> T.StructType:
+    return _decided(spark.createDataFrame([], POD_OBSERVATIONS)).schema.add("batch_id", T.LongType())
+
+
+def _per_instant(batch: DataFrame) -> DataFrame:
+    """The span of observed_at among the readings ingested at the same instant."""
+    return batch.groupBy("ingested_at").agg(F.max("observed_at").alias("_newest"), F.min("observed_at").alias("_oldest"))
+
+
+def _late_limits(instants: DataFrame, earlier_max: int | None, delay_micros: int) -> DataFrame:
+    """The instants at which late readings came, with the least observed_at in microseconds that was on time then."""
     scanned = running(
-        per_instant, [], [F.col("ingested_at")], time_bucket("ingested_at", _INGEST_BUCKET_S),
-        F.col("_m"), "max", "before", "_before",
+        instants, [], [F.col("ingested_at")], time_bucket("ingested_at", _INGEST_BUCKET_S),
+        F.col("_newest"), "max", "before", "_before",
     )
     if earlier_max is not None:
         scanned = scanned.withColumn("_before", F.greatest("_before", F.timestamp_micros(F.lit(earlier_max))))
-    limits = scanned.select("ingested_at", "_before")
-    late = F.unix_micros("observed_at") < F.unix_micros("_before") - F.lit(delay_micros)
-    return batch.join(limits, "ingested_at").where(F.col("_before").isNull() | ~late).drop("_before")
+    limits = scanned.select("ingested_at", "_oldest", (F.unix_micros("_before") - F.lit(delay_micros)).alias("_limit"))
+    return limits.where(F.unix_micros("_oldest") < F.col("_limit")).drop("_oldest")
+
+
+def _on_time(batch: DataFrame, limits: DataFrame) -> DataFrame:
+    placed = batch.where(F.col("ingested_at").isNotNull() & F.col("observed_at").isNotNull())
+    met = F.col("_limit").isNull() | (F.unix_micros("observed_at") >= F.col("_limit"))
+    return placed.join(limits, "ingested_at", "left").where(met).drop("_limit")
+
+
+def accept_on_time(batch: DataFrame, earlier_max: int | None, delay_micros: int) -> DataFrame:
+    """Readings of one batch that are not late, given the largest observed_at of earlier batches in microseconds.
+
+    Readings with equal ingested_at do not count as earlier than each other.
+    """
+    return _on_time(batch, _late_limits(_per_instant(batch), earlier_max, delay_micros))
 
 
 def _earlier_maximum(spark: SparkSession, log_uri: str, batch_id: int) -> int | None:
@@ -76,32 +98,36 @@ def _earlier_maximum(spark: SparkSession, log_uri: str, batch_id: int) -> int |
 
 
 def start_lateness_filter(
-    readings: DataFrame, accepted_uri: str, log_uri: str, checkpoint_uri: str, delay: str = DEFAULT_DELAY
+    readings: DataFrame,
+    accepted_uri: str,
+    log_uri: str,
+    checkpoint_uri: str,
+    delay: str = DEFAULT_DELAY,
+    timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S,
 ) -> StreamingQuery:
-    """Start the stage that writes on-time readings of a reading stream to ``accepted_uri``."""
+    """Start the stage that writes what the on-time readings of a reading stream decide to ``accepted_uri``."""
     spark = readings.sparkSession
     delay_micros = _interval_micros(spark, delay)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier_max = _earlier_maximum(spark, log_uri, batch_id)
-        # The batch is read four times (per-instant maxima twice, the join, the
-        # batch maximum); keeping it for the batch's duration reads the source
-        # files once. A micro-batch is bounded by the source's per-trigger limit,
-        # and a lost block is recomputed from the replayable source.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Lateness is told from the two times alone, which are read first and kept. Few instants have late readings;
+        # once they are counted, Spark knows their size and sends them to the readings, which then need no shuffle.
+        instants = _per_instant(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        limits = _late_limits(instants, earlier_max, delay_micros).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            accepted = accept_on_time(batch, earlier_max, delay_micros).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
-            )
+            limits.count()
+            accepted = _decided(_on_time(batch, limits), timeout_s).withColumn("batch_id", F.lit(batch_id).cast("long"))
             write_table(
                 accepted, accepted_uri, "parquet", "overwrite", partition_by=["batch_id"], partitionOverwriteMode="dynamic"
             )
-            largest = F.greatest(F.max(F.unix_micros("observed_at")), F.lit(earlier_max).cast("long"))
-            entry = batch.agg(largest.alias("max_observed_micros")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            largest = F.greatest(F.max(F.unix_micros("_newest")), F.lit(earlier_max).cast("long"))
+            entry = instants.agg(largest.alias("max_observed_micros")).withColumn("batch_id", F.lit(batch_id).cast("long"))
             # A replayed batch overwrites its own entry and finds its predecessor's beside it.
             write_table(entry, f"{log_uri}/{batch_id % 2}", "parquet", "overwrite")
         finally:
-            batch.unpersist()
+            limits.unpersist()
+            instants.unpersist()
 
     return (
         readings.writeStream.foreachBatch(process)
@@ -120,13 +146,15 @@ def session_outcomes(
 
     Works on a streaming or a batch DataFrame of readings.
     """
+    return _sessions(_decided(readings, timeout_s), delay, gap)
+
+
+def _sessions(decided: DataFrame, delay: str, gap: str) -> DataFrame:
     session = F.session_window("observed_at", gap)
-    df = readings
-    if readings.isStreaming:
-        df = df.withWatermark("observed_at", f"{delay} 1 second")
+    if decided.isStreaming:
+        decided = decided.withWatermark("observed_at", f"{delay} 1 second")
     return (
-        with_decisions(df, timeout_s, keep=("run_id", "observed_at"))
-        .groupBy("run_id", session.alias("_session"))
+        decided.groupBy("run_id", session.alias("_session"))
         .agg(startup_aggregate(), completion_aggregate())
         .select(
             "run_id",
@@ -142,13 +170,12 @@ def start_session_outcomes(
     accepted_uri: str,
     sink_uri: str,
     checkpoint_uri: str,
-    timeout_s: float = DEFAULT_STARTUP_TIMEOUT_S,
     delay: str = DEFAULT_DELAY,
     gap: str = DEFAULT_GAP,
 ) -> StreamingQuery:
     """Start the stage that appends closed sessions to the Parquet sink (exactly once via its log)."""
-    readings = spark.readStream.schema(ACCEPTED).parquet(accepted_uri).drop("batch_id")
-    sessions = session_outcomes(readings, timeout_s, delay, gap)
+    accepted = spark.readStream.schema(_accepted_schema(spark)).parquet(accepted_uri).drop("batch_id")
+    sessions = _sessions(accepted, delay, gap)
     return (
         sessions.writeStream.outputMode("append")
         .format("parquet")
@@ -161,13 +188,11 @@ def start_session_outcomes(
 def flush(spark: SparkSession, accepted_uri: str, n: int = 0) -> None:
     """Append far-future reading number ``n``; two of them, each processed in its own micro-batch,
     move the session stage's watermark past every session and then emit them all."""
-    row = spark.createDataFrame(
-        [(FLUSH_RUN_ID, FLUSH_RUN_ID)], "obs_id long, run_id long"
-    ).select(
-        "obs_id", "run_id",
-        *[F.lit("9999-01-01 00:00:00").cast("timestamp").alias(c) for c in ("wait_started_at", "observed_at", "ingested_at")],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in POD_OBSERVATIONS.fields[5:]],
-        F.lit(FLUSH_BATCH_ID + n).alias("batch_id"),
+    known = {
+        "run_id": F.lit(FLUSH_RUN_ID), "observed_at": F.lit("9999-01-01 00:00:00").cast("timestamp"), "batch_id": F.lit(FLUSH_BATCH_ID + n)
+    }
+    row = spark.range(0, 1, 1, 1).select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in _accepted_schema(spark)]
     )
     write_table(row, accepted_uri, "parquet", "append", partition_by=["batch_id"])
 
